@@ -38,13 +38,12 @@ def first_per_key(
     form one group. Returns ``keys`` followed by ``columns``.
     """
     payload = [c for c in columns if c not in keys]
-    best = F.min(
-        F.struct(
-            ascending_nulls_last_key(order_by).alias("k"),
-            ascending_nulls_last_key(payload).alias("t"),
-            F.struct(*payload).alias("row"),
-        )
-    ).alias("_best")
+    # Only columns outside the ordering can still differ between tied rows.
+    tie_break = [c for c in payload if c not in order_by]
+    parts = [ascending_nulls_last_key(order_by).alias("k")]
+    if tie_break:
+        parts.append(ascending_nulls_last_key(tie_break).alias("t"))
+    best = F.min(F.struct(*parts, F.struct(*payload).alias("row"))).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in payload])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duoscore.plans import study
+from duoscore.plans import breakdowns, estimates, quality, study
 from duoscore.sources.listings import listings
 
 
@@ -51,3 +51,36 @@ def polarizing_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.publisher_discrepancy(listings(spark, data_dir))
+
+
+def _over_listings(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(listings(spark, data_dir))
+
+    run.__name__ = fn.__name__
+    run.__qualname__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+score_profile_by_platform = _over_listings(breakdowns.score_profile_by_platform)
+score_profile_by_rating = _over_listings(breakdowns.score_profile_by_rating)
+scores_over_time_by_platform = _over_listings(breakdowns.scores_over_time_by_platform)
+genre_scores_by_year = _over_listings(breakdowns.genre_scores_by_year)
+reviews_per_year_by_platform = _over_listings(breakdowns.reviews_per_year_by_platform)
+review_sentiment_per_year = _over_listings(breakdowns.review_sentiment_per_year)
+underrated_developers = _over_listings(breakdowns.underrated_developers)
+genre_polarization = _over_listings(breakdowns.genre_polarization)
+critic_polarizing_games = _over_listings(breakdowns.critic_polarizing_games)
+title_score_gaps = _over_listings(breakdowns.title_score_gaps)
+multi_platform_titles = _over_listings(breakdowns.multi_platform_titles)
+platform_discrepancy = _over_listings(breakdowns.platform_discrepancy)
+listing_genre_tokens = _over_listings(breakdowns.listing_genre_tokens)
+developer_credits = _over_listings(breakdowns.developer_credits)
+review_bucket_mismatches = _over_listings(quality.review_bucket_mismatches)
+listing_column_profile = _over_listings(quality.listing_column_profile)
+distinct_listings = _over_listings(quality.distinct_listings)
+approx_median_scores_per_year = _over_listings(estimates.approx_median_scores_per_year)
+approx_distinct_titles_per_genre = _over_listings(estimates.approx_distinct_titles_per_genre)
+user_score_from_metascore_fit = _over_listings(estimates.user_score_from_metascore_fit)
+critic_user_correlation_by_genre = _over_listings(estimates.critic_user_correlation_by_genre)
