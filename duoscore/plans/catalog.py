@@ -9,8 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duoscore.plans import breakdowns, estimates, quality, study
-from duoscore.sources.listings import listings
+from duoscore.plans import breakdowns, estimates, jobs, pipelines, quality, reports, study
+from duoscore.plans import feed as feed_plans
+from duoscore.plans.pipelines import quarantine_exports, refresh_listings
+from duoscore.schema import LISTING_SCHEMA, RESULT_SCHEMAS
+from duoscore.sources.csv_records import typed_records
+from duoscore.sources.listings import (
+    FEED_TABLE,
+    LISTINGS_TABLE,
+    csv_records,
+    feed,
+    listings,
+    load,
+    read_parquet,
+    table_path,
+)
+from duoscore.sources.paths import fresh_dir
+from duoscore.sources.results import read_result, read_table, write_result
 
 
 def scored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +99,100 @@ approx_median_scores_per_year = _over_listings(estimates.approx_median_scores_pe
 approx_distinct_titles_per_genre = _over_listings(estimates.approx_distinct_titles_per_genre)
 user_score_from_metascore_fit = _over_listings(estimates.user_score_from_metascore_fit)
 critic_user_correlation_by_genre = _over_listings(estimates.critic_user_correlation_by_genre)
+
+
+series_critic_score = _over_listings(reports.series_critic_score)
+series_user_score = _over_listings(reports.series_user_score)
+series_critic_reviews = _over_listings(reports.series_critic_reviews)
+series_user_reviews = _over_listings(reports.series_user_reviews)
+top15_genres_meta = _over_listings(reports.top15_genres_meta)
+top15_genres_user = _over_listings(reports.top15_genres_user)
+top15_developers_meta = _over_listings(reports.top15_developers_meta)
+top15_developers_user = _over_listings(reports.top15_developers_user)
+top15_underrated_genres = _over_listings(reports.top15_underrated_genres)
+top15_polarizing_games = _over_listings(reports.top15_polarizing_games)
+top15_publisher_discrepancy = _over_listings(reports.top15_publisher_discrepancy)
+
+
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing table read with the declared schema, unchanged."""
+    return read_parquet(spark, table_path(data_dir, LISTINGS_TABLE), LISTING_SCHEMA)
+
+
+def format_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The listing table loaded in ``fmt`` ('parquet' or 'csv'); other names are rejected."""
+    return load(spark, table_path(data_dir, LISTINGS_TABLE), fmt)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV export records typed into the listing schema by position."""
+    return typed_records(csv_records(spark, data_dir))
+
+
+def csv_typing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types the export records, writes the typed rows and the quarantine, returns the quarantine."""
+    root = fresh_dir(spark, "csv-typing")
+    quarantine_exports(spark, csv_records(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/rejects")
+
+
+def game_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the nine study results as Parquet folders; returns (result, num_rows)."""
+    return jobs.run_study_from_path(spark, table_path(data_dir, LISTINGS_TABLE), fresh_dir(spark, "study"), "parquet")
+
+
+def game_study_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the nine study results as headed CSV folders; returns (result, num_rows)."""
+    return jobs.run_study_from_path(spark, table_path(data_dir, LISTINGS_TABLE), fresh_dir(spark, "study-csv"), "csv")
+
+
+def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the study, builds the eleven chart datasets from its written results, returns them as one table."""
+    results_root = fresh_dir(spark, "study")
+    charts_root = fresh_dir(spark, "charts")
+    jobs.run_study(listings(spark, data_dir), results_root)
+    jobs.run_charts(spark, results_root, charts_root)
+    return jobs.read_charts(spark, charts_root)
+
+
+def csv_result_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critic-ranked developer result written as headed CSV and read back in full."""
+    path = fresh_dir(spark, "developers-csv")
+    write_result(study.top_developers_meta(listings(spark, data_dir)), path, "csv")
+    return read_table(spark, path, RESULT_SCHEMAS["3_top_developers_meta"], "csv")
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polarizing-games result written as Parquet and read back in full."""
+    path = fresh_dir(spark, "polarizing-parquet")
+    write_result(study.polarizing_games(listings(spark, data_dir)), path, "parquet")
+    return read_table(spark, path, RESULT_SCHEMAS["6_polarizing_games"], "parquet")
+
+
+def result_readback(spark: SparkSession, data_dir: str, name: str = "5_underrated_genres") -> DataFrame:
+    """Runs the CSV study, then finds the result ``name`` and loads it typed and trimmed."""
+    root = fresh_dir(spark, "study-csv")
+    jobs.run_study(listings(spark, data_dir), root, "csv")
+    return read_result(spark, root, name, RESULT_SCHEMAS[name], "csv")
+
+
+def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the re-scrape feed into the listings, writes the current table and returns it."""
+    dst = fresh_dir(spark, "current-listings")
+    refresh_listings(spark, table_path(data_dir, LISTINGS_TABLE), table_path(data_dir, FEED_TABLE), dst)
+    return spark.read.parquet(dst)
+
+
+def refreshed_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the feed, writes the current listings, reruns the study on them; returns (output, num_rows)."""
+    return pipelines.refreshed_study(
+        spark, table_path(data_dir, LISTINGS_TABLE), table_path(data_dir, FEED_TABLE), fresh_dir(spark, "refresh")
+    )
+
+
+def review_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_plans.review_count_growth(feed(spark, data_dir))
+
+
+def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_plans.score_change_events(feed(spark, data_dir))

@@ -35,3 +35,18 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV export records of a table folder."""
     return read_parquet(spark, table_path(data_dir, CSV_RECORDS_TABLE), CSV_RECORDS_SCHEMA)
+
+
+def load(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
+    """Listings in a chosen storage format with the declared schema.
+
+    ``fmt`` must be exactly 'parquet' or 'csv'; any other name fails before any
+    data is read.
+    """
+    if fmt == "parquet":
+        return read_parquet(spark, path, schema)
+    if fmt == "csv":
+        from duoscore.sources.csv_files import read_csv
+
+        return read_csv(spark, path, schema)
+    raise ValueError(f"unsupported format {fmt!r}; expected 'parquet' or 'csv'")
