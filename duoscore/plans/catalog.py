@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duoscore.plans import breakdowns, estimates, jobs, pipelines, quality, reports, study
+from duoscore.plans import breakdowns, estimates, jobs, networks, pipelines, prediction, quality, reports, study
 from duoscore.plans import feed as feed_plans
 from duoscore.plans.pipelines import quarantine_exports, refresh_listings
 from duoscore.schema import LISTING_SCHEMA, RESULT_SCHEMAS
@@ -196,3 +196,7 @@ def review_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_plans.score_change_events(feed(spark, data_dir))
+
+
+developer_collaboration_components = _over_listings(networks.developer_collaboration_components)
+missing_user_score_prediction = _over_listings(prediction.missing_user_score_prediction)
