@@ -48,9 +48,16 @@ def _field_texts(fields: Column, schema: T.StructType) -> list[Column]:
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    """Data records (headers removed) with their field array: export_id, record_no, fields."""
+    """Data records (headers removed) with their field array: export_id, record_no, fields.
+
+    The array comes out of a generator (``inline`` over a one-element array), so
+    it is an attribute of its own: filters and projections downstream read it,
+    instead of having the optimizer substitute the split into each of their
+    many references and run the regular expression once per reference.
+    """
+    one = F.array(F.struct(split_record("record").alias("fields")))
     return records.where(F.col("record_no") != HEADER_RECORD_NO).select(
-        "export_id", "record_no", split_record("record").alias("fields")
+        "export_id", "record_no", F.inline(one)
     )
 
 

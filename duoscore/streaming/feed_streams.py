@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,11 @@ SNAPSHOT_STATE_SCHEMA = T.StructType(
     ]
 )
 _STATE_FIELDS = [f.name for f in SNAPSHOT_STATE_SCHEMA.fields]
+_PY_TYPES = {
+    f.name: {T.LongType: int, T.IntegerType: int, T.DoubleType: float, T.BooleanType: bool}[type(f.dataType)]
+    for f in SNAPSHOT_STATE_SCHEMA.fields
+}
+_CONTRIBUTION_FIELDS = [f.name for f in CONTRIBUTION_SCHEMA.fields]
 
 
 def _snapshot_inputs(events: DataFrame) -> DataFrame:
@@ -163,30 +169,21 @@ def _replace_snapshot(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     """For one link: if the batch holds a newer event, retract the old snapshot and add the new one."""
     newest = None
     for pdf in batches:
-        top = pdf.sort_values(["ts_us", "scrape_id"]).iloc[-1]
-        if newest is None or (top["ts_us"], top["scrape_id"]) > (newest["ts_us"], newest["scrape_id"]):
-            newest = top
+        ts = pdf["ts_us"].to_numpy()
+        ids = pdf["scrape_id"].to_numpy()
+        i = int(np.lexsort((ids, ts))[-1])
+        if newest is None or (ts[i], ids[i]) > (newest["ts_us"], newest["scrape_id"]):
+            newest = {f: pdf[f].iat[i] for f in _STATE_FIELDS}
     if newest is None:
         return
     old = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    if old is not None and (int(newest["ts_us"]), int(newest["scrape_id"])) <= (old["ts_us"], old["scrape_id"]):
+    new = {f: _PY_TYPES[f](newest[f]) for f in _STATE_FIELDS}
+    if old is not None and (new["ts_us"], new["scrape_id"]) <= (old["ts_us"], old["scrape_id"]):
         return
-    new = {f: newest[f] for f in _STATE_FIELDS}
-    new = {
-        **new,
-        "ts_us": int(new["ts_us"]),
-        "scrape_id": int(new["scrape_id"]),
-        "year": int(new["year"]),
-        "meta": int(new["meta"]),
-        "user": float(new["user"]),
-        "ur": int(new["ur"]),
-        "cr": int(new["cr"]),
-        **{b: bool(new[b]) for b in ("has_year", "has_meta", "has_user", "user_nan", "has_ur", "has_cr")},
-    }
     state.update(tuple(new[f] for f in _STATE_FIELDS))
     rows = [r for r in (_contribution(old, -1) if old else None, _contribution(new, 1)) if r is not None]
     if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in CONTRIBUTION_SCHEMA.fields])
+        yield pd.DataFrame(rows, columns=_CONTRIBUTION_FIELDS)
 
 
 def snapshot_contributions(events: DataFrame) -> DataFrame:
