@@ -41,13 +41,12 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, mode: str, table: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+def _start(df: DataFrame, mode: str, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(idempotent_batch_writer(table))
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .queryName(name)
         .start()
     )
 
@@ -64,7 +63,7 @@ def start_latest_snapshots(
     micro-batch, the links whose snapshot was touched, with their current value;
     those rows are appended as that batch's folder of ``table``.
     """
-    return _start(latest_snapshots(events), "update", table, checkpoint, trigger, "latest_snapshots")
+    return _start(latest_snapshots(events), "update", table, checkpoint, trigger)
 
 
 def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
@@ -220,7 +219,6 @@ def start_yearly_totals(events: DataFrame, table: str, checkpoint: str, trigger:
         .option("checkpointLocation", checkpoint)
         .foreachBatch(idempotent_batch_writer(table, per_year))
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .queryName("yearly_totals")
         .start()
     )
 
@@ -286,7 +284,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 def start_hourly_counts(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the hourly counts; each batch writes the hours it changed."""
-    return _start(hourly_counts(events), "update", table, checkpoint, trigger, "hourly_counts")
+    return _start(hourly_counts(events), "update", table, checkpoint, trigger)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
