@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duoscore.plans import breakdowns, estimates, jobs, networks, pipelines, prediction, quality, reports, study
+from duoscore.plans import (
+    breakdowns,
+    estimates,
+    jobs,
+    networks,
+    pipelines,
+    prediction,
+    profiles_extra,
+    quality,
+    reports,
+    study,
+)
 from duoscore.plans import feed as feed_plans
 from duoscore.plans.pipelines import quarantine_exports, refresh_listings
 from duoscore.schema import LISTING_SCHEMA, RESULT_SCHEMAS
@@ -200,3 +211,7 @@ def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 developer_collaboration_components = _over_listings(networks.developer_collaboration_components)
 missing_user_score_prediction = _over_listings(prediction.missing_user_score_prediction)
+score_band_counts = _over_listings(profiles_extra.score_band_counts)
+developer_score_consistency = _over_listings(profiles_extra.developer_score_consistency)
+release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
+publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
