@@ -215,3 +215,22 @@ score_band_counts = _over_listings(profiles_extra.score_band_counts)
 developer_score_consistency = _over_listings(profiles_extra.developer_score_consistency)
 release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
 publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly score result written as a headed CSV folder, read back in full with its schema."""
+    path = fresh_dir(spark, "scores-csv")
+    write_result(study.scores_over_time(listings(spark, data_dir)), path, "csv")
+    return read_table(spark, path, RESULT_SCHEMAS["1_scores_over_time"], "csv")
+
+
+def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critic-ranked genre result written as a Parquet folder, read back in full."""
+    path = fresh_dir(spark, "genres-parquet")
+    write_result(study.best_genres_meta(listings(spark, data_dir)), path, "parquet")
+    return read_table(spark, path, RESULT_SCHEMAS["2_best_genres_meta"], "parquet")
+
+
+def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study job with its default thresholds and Parquet output; returns (result, num_rows)."""
+    return game_study(spark, data_dir)
