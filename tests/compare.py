@@ -16,7 +16,8 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, [tuple(r) for r in rel.fetchall()]
