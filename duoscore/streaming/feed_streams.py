@@ -24,6 +24,7 @@ from duoscore.functions.measures import utc_hour_start
 from duoscore.operators.dedup import last_per_key
 from duoscore.operators.merge import latest_snapshots
 from duoscore.schema import FEED_SCHEMA, LISTING_COLUMNS
+from duoscore.sources.paths import path_exists
 from duoscore.streaming.sinks import idempotent_batch_writer
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -66,9 +67,34 @@ def start_latest_snapshots(
     return _start(latest_snapshots(events), "update", table, checkpoint, trigger)
 
 
+def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All written batch folders of ``table`` with ``batch_id``; empty when none was written yet."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(table)
+
+
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        FEED_SCHEMA["link"],
+        FEED_SCHEMA["scrape_id"],
+        FEED_SCHEMA["scraped_at"],
+        *[f for f in FEED_SCHEMA.fields if f.name not in ("link", "scrape_id", "scraped_at")],
+    ]
+)
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("num_events", T.LongType()),
+        T.StructField("num_links", T.LongType()),
+    ]
+)
+
+
 def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
     """The current snapshot table: for each link the newest row over all written batches."""
-    rows = spark.read.parquet(table)
+    rows = _read_batches(spark, table, SNAPSHOT_SCHEMA)
     rest = [c for c in LISTING_COLUMNS if c != "link"]
     return last_per_key(rows, ["link"], ["scraped_at", "scrape_id"], ["scrape_id", "scraped_at", *rest])
 
@@ -226,7 +252,7 @@ def start_yearly_totals(events: DataFrame, table: str, checkpoint: str, trigger:
 def read_yearly_totals(spark: SparkSession, table: str) -> DataFrame:
     """Per-year totals summed over all written batches; years without current snapshots drop out."""
     return (
-        spark.read.parquet(table)
+        _read_batches(spark, table, CONTRIBUTION_SCHEMA)
         .groupBy("year")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
         .where(F.col("rows") > 0)
@@ -289,6 +315,6 @@ def start_hourly_counts(events: DataFrame, table: str, checkpoint: str, trigger:
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly counts: for each hour the value from the latest batch that changed it."""
-    rows = spark.read.parquet(table)
+    rows = _read_batches(spark, table, HOURLY_SCHEMA)
     latest = last_per_key(rows, ["hour_start"], ["batch_id"], ["num_events", "num_links"])
     return latest.orderBy("hour_start")

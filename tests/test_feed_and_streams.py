@@ -148,3 +148,10 @@ def test_hourly_counts_put_late_events_in_their_own_hour(spark):
     _run_to_end(fs.start_hourly_counts, spark, landing, table, ckpt)
     got = [(r.hour_start.hour, r.num_events, r.num_links) for r in fs.read_hourly_counts(spark, table).collect()]
     assert got == [(10, 1, 1), (11, 1, 1), (12, 1, 1), (13, 1, 1), (15, 1, 1)]
+
+
+def test_reading_a_stream_table_before_any_batch_is_empty(spark):
+    missing = fresh_dir(spark, "never-written")
+    assert fs.read_latest_snapshots(spark, missing).count() == 0
+    assert fs.read_hourly_counts(spark, missing).count() == 0
+    assert fs.scores_over_time_from_totals(fs.read_yearly_totals(spark, missing)).count() == 0
