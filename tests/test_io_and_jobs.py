@@ -87,3 +87,29 @@ def test_parquet_roundtrip_is_exact(spark, sf001):
     original = sorted((tuple(r) for r in study.polarizing_games(listings(spark, sf001)).collect()), key=repr)
     back = sorted((tuple(r) for r in catalog.parquet_roundtrip(spark, sf001).collect()), key=repr)
     assert back == original
+
+
+def test_csv_text_layout(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    rows = [(" RPG", 90.0, 1), ("RPG", 80.5, 2), ("A,B", 70.25, 3), ("", 60.0, 4), (None, None, 5), ('say "hi"', 1e-3, 6)]
+    df = spark.createDataFrame(rows, "genre string, avg double, n bigint").orderBy(F.desc_nulls_last("avg"))
+    path = fresh_dir(spark, "layout")
+    assert write_result(df, path, "csv") == 6
+    text = "".join(open(f).read() for f in sorted(glob.glob(f"{path}/part-*")))
+    lines = text.splitlines()
+    assert lines[0] == "genre,avg,n"
+    assert lines[1:] == [
+        "RPG,90.0,1",
+        "RPG,80.5,2",
+        '"A,B",70.25,3',
+        '"",60.0,4',
+        '"say ""hi""",0.001,6',
+        ",,5",
+    ]
+    back = read_table(spark, path, df.schema, "csv").collect()
+    assert [tuple(r) for r in back] == [
+        ("RPG", 90.0, 1), ("RPG", 80.5, 2), ("A,B", 70.25, 3), (None, 60.0, 4), ('say "hi"', 1e-3, 6), (None, None, 5)
+    ]
