@@ -4,8 +4,9 @@ A Spark ML pipeline is trained on every listing with a numeric user score and
 applied to every listing whose user score is NULL. Features are the critic
 side (score and review counts, with flags where absent), the user review
 counts, release year, platform, age rating and genre tokens. The model is a
-linear regression with light elastic-net regularization, fitted by distributed
-gradient passes over all training rows.
+ridge-regularized linear regression solved from the normal equations: one
+distributed aggregation of the feature cross-products over all training rows,
+whatever their number (the feature count stays in the hundreds).
 """
 
 from __future__ import annotations
@@ -68,7 +69,9 @@ def _pipeline(numeric: list[str]) -> Pipeline:
             OneHotEncoder(inputCols=["i_platform", "i_rating"], outputCols=["v_platform", "v_rating"], handleInvalid="keep"),
             CountVectorizer(inputCol="c_genres", outputCol="v_genres", minDF=2.0, binary=True),
             VectorAssembler(inputCols=[*numeric, "v_platform", "v_rating", "v_genres"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.1, maxIter=50),
+            LinearRegression(
+                featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.0, solver="normal"
+            ),
         ]
     )
 
