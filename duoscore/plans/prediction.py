@@ -6,7 +6,7 @@ side (score and review counts, with flags where absent), the user review
 counts, release year, platform, age rating and genre tokens. The model is a
 ridge-regularized linear regression solved from the normal equations: one
 distributed aggregation of the feature cross-products over all training rows,
-whatever their number (the feature count stays in the hundreds).
+whatever their number.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ COUNT_FEATURES = [
     "negative_user_reviews_count",
 ]
 USER_SCORE_RANGE = (0.0, 10.0)
+# The most frequent genre tokens used as features. It keeps the feature count well
+# under the 4096 that the normal-equation solver takes; with more, Spark's "auto"
+# solver switches to iterative L-BFGS.
+GENRE_VOCABULARY = 2000
 
 
 def score_features(listings: DataFrame) -> DataFrame:
@@ -67,10 +71,12 @@ def _pipeline(numeric: list[str]) -> Pipeline:
         stages=[
             StringIndexer(inputCols=["c_platform", "c_rating"], outputCols=["i_platform", "i_rating"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["i_platform", "i_rating"], outputCols=["v_platform", "v_rating"], handleInvalid="keep"),
-            CountVectorizer(inputCol="c_genres", outputCol="v_genres", minDF=2.0, binary=True),
+            CountVectorizer(
+                inputCol="c_genres", outputCol="v_genres", minDF=2.0, binary=True, vocabSize=GENRE_VOCABULARY
+            ),
             VectorAssembler(inputCols=[*numeric, "v_platform", "v_rating", "v_genres"], outputCol="features"),
             LinearRegression(
-                featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.0, solver="normal"
+                featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.0, solver="auto"
             ),
         ]
     )
