@@ -155,3 +155,31 @@ def test_reading_a_stream_table_before_any_batch_is_empty(spark):
     assert fs.read_latest_snapshots(spark, missing).count() == 0
     assert fs.read_hourly_counts(spark, missing).count() == 0
     assert fs.scores_over_time_from_totals(fs.read_yearly_totals(spark, missing)).count() == 0
+
+
+def test_previous_event_is_right_when_one_link_spans_partitions(spark):
+    import random
+
+    from duoscore.operators.sequence import with_previous
+
+    rnd = random.Random(3)
+    rows = []
+    # Made-up feed: one hot link with most events, a few small links around it.
+    for i in range(400):
+        link = "/hot" if i % 5 else rnd.choice(["/a", "/m", "/z"])
+        score = rnd.choice([None, 50, 60, 70])
+        rows.append(ev(i, rnd.randint(0, 5000) / 7, link, metascore=score, user_score=None))
+    df = feed_rows(spark, rows).select("link", "scrape_id", "scraped_at", "metascore")
+    got = {
+        r.scrape_id: (r.has_previous, r.previous_metascore)
+        for r in with_previous(df, "link", ["scraped_at", "scrape_id"], ["metascore"], num_partitions=6).collect()
+    }
+    expected = {}
+    by_link: dict[str, list] = {}
+    for r in rows:
+        by_link.setdefault(r["link"], []).append(r)
+    for events in by_link.values():
+        events.sort(key=lambda e: (e["scraped_at"], e["scrape_id"]))
+        for j, e in enumerate(events):
+            expected[e["scrape_id"]] = (j > 0, events[j - 1]["metascore"] if j > 0 else None)
+    assert got == expected
