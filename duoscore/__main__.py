@@ -17,7 +17,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from duoscore.plans import jobs, pipelines, study
+from duoscore.plans import jobs, study, workflows
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,14 +67,14 @@ def main(argv: list[str] | None = None) -> None:
             min_reviews=args.min_reviews,
         )
     elif args.job == "convert":
-        n = pipelines.convert_exports(spark, args.src, args.dst, args.num_files)
+        n = workflows.convert_exports(spark, args.src, args.dst, args.num_files)
         manifest = spark.createDataFrame([("listings", n)], "output string, num_rows bigint")
     elif args.job == "charts":
         manifest = jobs.run_charts(spark, args.results_root, args.out_root, args.format)
     elif args.job == "refresh":
-        manifest = pipelines.refreshed_study(spark, args.listings, args.feed, args.out_root)
+        manifest = workflows.refreshed_study(spark, args.listings, args.feed, args.out_root)
     else:
-        manifest = pipelines.study_from_csv_files(spark, args.src, args.out_root)
+        manifest = workflows.study_from_csv_files(spark, args.src, args.out_root)
     manifest.show(truncate=False)
 
 

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ranking compares metrics rounded to this many decimals. Means computed in a
+# different order can differ in their last bit; rounding far above that noise
+# makes such values tie, so the key decides their order on every run.
+RANK_DIGITS = 9
+
+
+def rank_key(metric: str) -> Column:
+    """The value a ranking sorts on: ``metric`` rounded to ``RANK_DIGITS`` decimals."""
+    return F.round(F.col(metric), RANK_DIGITS)
+
 
 def rank_by(df: DataFrame, metric: str, key: str | None = None, ascending: bool = False) -> DataFrame:
     """Global sort on ``metric`` (descending by default), NULLs last, ties broken on ``key``.
 
     NaN sorts above every number, so it comes first when descending.
     """
-    order = [F.asc_nulls_last(metric) if ascending else F.desc_nulls_last(metric)]
+    order = [rank_key(metric).asc_nulls_last() if ascending else rank_key(metric).desc_nulls_last()]
     if key is not None:
         order.append(F.asc_nulls_last(key))
     return df.orderBy(*order)
@@ -26,7 +36,7 @@ def top_k(df: DataFrame, label: str, metric: str, k: int = 15) -> DataFrame:
     return (
         df.where(F.col(metric).isNotNull())
         .select(label, metric)
-        .orderBy(F.desc(metric), F.asc_nulls_last(label))
+        .orderBy(rank_key(metric).desc(), F.asc_nulls_last(label))
         .limit(k)
     )
 

@@ -14,15 +14,15 @@ from duoscore.plans import (
     estimates,
     jobs,
     networks,
-    pipelines,
     prediction,
     profiles_extra,
     quality,
     reports,
     study,
+    workflows,
 )
 from duoscore.plans import feed as feed_plans
-from duoscore.plans.pipelines import quarantine_exports, refresh_listings
+from duoscore.plans.workflows import quarantine_exports, refresh_listings
 from duoscore.schema import LISTING_SCHEMA, RESULT_SCHEMAS
 from duoscore.sources.csv_records import typed_records
 from duoscore.sources.listings import (
@@ -196,7 +196,7 @@ def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the feed, writes the current listings, reruns the study on them; returns (output, num_rows)."""
-    return pipelines.refreshed_study(
+    return workflows.refreshed_study(
         spark, table_path(data_dir, LISTINGS_TABLE), table_path(data_dir, FEED_TABLE), fresh_dir(spark, "refresh")
     )
 

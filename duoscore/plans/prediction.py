@@ -66,7 +66,7 @@ def score_features(listings: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(numeric: list[str]) -> Pipeline:
+def _estimator(numeric: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["c_platform", "c_rating"], outputCols=["i_platform", "i_rating"], handleInvalid="keep"),
@@ -87,10 +87,10 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 
 def fit_user_score_model(listings: DataFrame) -> PipelineModel:
-    """Fit the pipeline on every listing with a numeric user score."""
+    """Fit the model stages on every listing with a numeric user score."""
     feats = score_features(listings)
     numeric = [c for c in feats.columns if c.startswith("f_")]
-    return _pipeline(numeric).fit(training_rows(feats))
+    return _estimator(numeric).fit(training_rows(feats))
 
 
 def missing_user_score_prediction(listings: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def held_out_rmse(listings: DataFrame, test_fraction: float = 0.2, seed: int = 7
     feats = training_rows(score_features(listings))
     train, test = feats.randomSplit([1 - test_fraction, test_fraction], seed)
     numeric = [c for c in feats.columns if c.startswith("f_")]
-    model = _pipeline(numeric).fit(train)
+    model = _estimator(numeric).fit(train)
     evaluator = RegressionEvaluator(labelCol="user_score", predictionCol="prediction", metricName="rmse")
     model_rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("user_score")).first()[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duoscore.operators.ranking import series, top_k
+from duoscore.operators.ranking import rank_key, series, top_k
 from duoscore.plans import study
 
 LEADERBOARD_SIZE = 15
@@ -92,7 +92,7 @@ def chart_rows(chart: str, result: DataFrame) -> DataFrame:
         order = Window.orderBy(F.asc(x))
     else:
         picked = top_k(result, x, y, LEADERBOARD_SIZE)
-        order = Window.orderBy(F.desc(y), F.asc_nulls_last(x))
+        order = Window.orderBy(rank_key(y).desc(), F.asc_nulls_last(x))
     return picked.select(
         F.lit(chart).alias("chart"),
         F.row_number().over(order).cast("int").alias("position"),

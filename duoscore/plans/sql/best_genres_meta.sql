@@ -7,4 +7,4 @@ FROM (SELECT unnest(string_split(genres, ',')) AS genre, metascore, user_score
 GROUP BY genre
 HAVING count(*) >= 20
 )
-SELECT * FROM g ORDER BY avg_metascore DESC NULLS LAST, genre ASC NULLS LAST
+SELECT * FROM g ORDER BY round(avg_metascore, 9) DESC NULLS LAST, genre ASC NULLS LAST

@@ -36,7 +36,7 @@ SELECT year, user_reviews FROM (
 ) WHERE user_reviews IS NOT NULL ORDER BY year
 )
 UNION ALL
-SELECT 4 AS k, 'genres_meta' AS chart, CAST(row_number() OVER (ORDER BY avg_metascore DESC, genre ASC NULLS LAST) AS INT) AS position,
+SELECT 4 AS k, 'genres_meta' AS chart, CAST(row_number() OVER (ORDER BY round(avg_metascore, 9) DESC, genre ASC NULLS LAST) AS INT) AS position,
        trim(CAST(genre AS VARCHAR)) AS label, CAST(avg_metascore AS DOUBLE) AS value
 FROM (
 SELECT genre, avg_metascore FROM (
@@ -50,11 +50,11 @@ HAVING count(*) >= 20
 )
 SELECT * FROM g
 ) WHERE avg_metascore IS NOT NULL
-ORDER BY avg_metascore DESC, genre ASC NULLS LAST
+ORDER BY round(avg_metascore, 9) DESC, genre ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 5 AS k, 'genres_user' AS chart, CAST(row_number() OVER (ORDER BY avg_user_score DESC, genre ASC NULLS LAST) AS INT) AS position,
+SELECT 5 AS k, 'genres_user' AS chart, CAST(row_number() OVER (ORDER BY round(avg_user_score, 9) DESC, genre ASC NULLS LAST) AS INT) AS position,
        trim(CAST(genre AS VARCHAR)) AS label, CAST(avg_user_score AS DOUBLE) AS value
 FROM (
 SELECT genre, avg_user_score FROM (
@@ -68,11 +68,11 @@ HAVING count(*) >= 20
 )
 SELECT * FROM g
 ) WHERE avg_user_score IS NOT NULL
-ORDER BY avg_user_score DESC, genre ASC NULLS LAST
+ORDER BY round(avg_user_score, 9) DESC, genre ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 6 AS k, 'developers_meta' AS chart, CAST(row_number() OVER (ORDER BY avg_metascore DESC, developer ASC NULLS LAST) AS INT) AS position,
+SELECT 6 AS k, 'developers_meta' AS chart, CAST(row_number() OVER (ORDER BY round(avg_metascore, 9) DESC, developer ASC NULLS LAST) AS INT) AS position,
        trim(CAST(developer AS VARCHAR)) AS label, CAST(avg_metascore AS DOUBLE) AS value
 FROM (
 SELECT developer, avg_metascore FROM (
@@ -97,11 +97,11 @@ WITH t AS (
 )
 SELECT * FROM d
 ) WHERE avg_metascore IS NOT NULL
-ORDER BY avg_metascore DESC, developer ASC NULLS LAST
+ORDER BY round(avg_metascore, 9) DESC, developer ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 7 AS k, 'developers_user' AS chart, CAST(row_number() OVER (ORDER BY avg_user_score DESC, developer ASC NULLS LAST) AS INT) AS position,
+SELECT 7 AS k, 'developers_user' AS chart, CAST(row_number() OVER (ORDER BY round(avg_user_score, 9) DESC, developer ASC NULLS LAST) AS INT) AS position,
        trim(CAST(developer AS VARCHAR)) AS label, CAST(avg_user_score AS DOUBLE) AS value
 FROM (
 SELECT developer, avg_user_score FROM (
@@ -126,11 +126,11 @@ WITH t AS (
 )
 SELECT * FROM d
 ) WHERE avg_user_score IS NOT NULL
-ORDER BY avg_user_score DESC, developer ASC NULLS LAST
+ORDER BY round(avg_user_score, 9) DESC, developer ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 8 AS k, 'underrated_genres' AS chart, CAST(row_number() OVER (ORDER BY gap DESC, genre ASC NULLS LAST) AS INT) AS position,
+SELECT 8 AS k, 'underrated_genres' AS chart, CAST(row_number() OVER (ORDER BY round(gap, 9) DESC, genre ASC NULLS LAST) AS INT) AS position,
        trim(CAST(genre AS VARCHAR)) AS label, CAST(gap AS DOUBLE) AS value
 FROM (
 SELECT genre, gap FROM (
@@ -145,11 +145,11 @@ HAVING count(*) >= 20
 SELECT *, avg_user_score * 10 - avg_metascore AS gap
 FROM g
 ) WHERE gap IS NOT NULL
-ORDER BY gap DESC, genre ASC NULLS LAST
+ORDER BY round(gap, 9) DESC, genre ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 9 AS k, 'polarizing_games' AS chart, CAST(row_number() OVER (ORDER BY polarization DESC, game ASC NULLS LAST) AS INT) AS position,
+SELECT 9 AS k, 'polarizing_games' AS chart, CAST(row_number() OVER (ORDER BY round(polarization, 9) DESC, game ASC NULLS LAST) AS INT) AS position,
        trim(CAST(game AS VARCHAR)) AS label, CAST(polarization AS DOUBLE) AS value
 FROM (
 SELECT game, polarization FROM (
@@ -163,11 +163,11 @@ FROM (SELECT name,
       FROM game_listings GROUP BY name)
 WHERE p + n + m >= 30
 ) WHERE polarization IS NOT NULL
-ORDER BY polarization DESC, game ASC NULLS LAST
+ORDER BY round(polarization, 9) DESC, game ASC NULLS LAST
 LIMIT 15
 )
 UNION ALL
-SELECT 10 AS k, 'publisher_discrepancy' AS chart, CAST(row_number() OVER (ORDER BY gap DESC, publisher ASC NULLS LAST) AS INT) AS position,
+SELECT 10 AS k, 'publisher_discrepancy' AS chart, CAST(row_number() OVER (ORDER BY round(gap, 9) DESC, publisher ASC NULLS LAST) AS INT) AS position,
        trim(CAST(publisher AS VARCHAR)) AS label, CAST(gap AS DOUBLE) AS value
 FROM (
 SELECT publisher, gap FROM (
@@ -188,7 +188,7 @@ SELECT publisher, avg(metascore) AS avg_metascore, avg(user_score) AS avg_user_s
 FROM t WHERE publisher IS NOT NULL
 GROUP BY publisher
 ) WHERE gap IS NOT NULL
-ORDER BY gap DESC, publisher ASC NULLS LAST
+ORDER BY round(gap, 9) DESC, publisher ASC NULLS LAST
 LIMIT 15
 )
 )

@@ -8,4 +8,4 @@ FROM (SELECT name,
              CAST(sum(mixed_critic_reviews_count) AS BIGINT) AS m
       FROM game_listings GROUP BY name)
 WHERE p + n + m >= 30
-ORDER BY polarization DESC NULLS LAST, game ASC NULLS LAST
+ORDER BY round(polarization, 9) DESC NULLS LAST, game ASC NULLS LAST

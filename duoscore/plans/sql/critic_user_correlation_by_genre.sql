@@ -7,4 +7,4 @@ FROM (SELECT unnest(string_split(genres, ',')) AS genre, metascore, user_score
       WHERE metascore IS NOT NULL AND user_score IS NOT NULL AND NOT isnan(user_score)
         AND genres IS NOT NULL)
 GROUP BY genre HAVING count(*) >= 20
-ORDER BY correlation ASC NULLS LAST, genre ASC NULLS LAST
+ORDER BY round(correlation, 9) ASC NULLS LAST, genre ASC NULLS LAST

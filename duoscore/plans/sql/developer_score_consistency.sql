@@ -17,4 +17,4 @@ SELECT developer, count(*) AS num_games, stddev_pop(metascore) AS metascore_stdd
 FROM (SELECT unnest(string_split(developer, ',')) AS developer, metascore, user_score
       FROM t WHERE developer IS NOT NULL)
 GROUP BY developer HAVING count(*) >= 3
-ORDER BY share_users_higher DESC NULLS LAST, developer ASC NULLS LAST
+ORDER BY round(share_users_higher, 9) DESC NULLS LAST, developer ASC NULLS LAST

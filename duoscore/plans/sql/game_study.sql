@@ -18,7 +18,7 @@ FROM (SELECT unnest(string_split(genres, ',')) AS genre, metascore, user_score
 GROUP BY genre
 HAVING count(*) >= 20
 )
-SELECT * FROM g ORDER BY avg_metascore DESC NULLS LAST, genre ASC NULLS LAST
+SELECT * FROM g ORDER BY round(avg_metascore, 9) DESC NULLS LAST, genre ASC NULLS LAST
 )
 UNION ALL
 SELECT '2_best_genres_user' AS result, count(*) AS num_rows FROM (
@@ -30,7 +30,7 @@ FROM (SELECT unnest(string_split(genres, ',')) AS genre, metascore, user_score
 GROUP BY genre
 HAVING count(*) >= 20
 )
-SELECT * FROM g ORDER BY avg_user_score DESC NULLS LAST, genre ASC NULLS LAST
+SELECT * FROM g ORDER BY round(avg_user_score, 9) DESC NULLS LAST, genre ASC NULLS LAST
 )
 UNION ALL
 SELECT '3_top_developers_meta' AS result, count(*) AS num_rows FROM (
@@ -53,7 +53,7 @@ WITH t AS (
   GROUP BY token
   HAVING count(*) >= 3
 )
-SELECT * FROM d ORDER BY avg_metascore DESC NULLS LAST, developer ASC NULLS LAST
+SELECT * FROM d ORDER BY round(avg_metascore, 9) DESC NULLS LAST, developer ASC NULLS LAST
 )
 UNION ALL
 SELECT '3_top_developers_user' AS result, count(*) AS num_rows FROM (
@@ -76,7 +76,7 @@ WITH t AS (
   GROUP BY token
   HAVING count(*) >= 3
 )
-SELECT * FROM d ORDER BY avg_user_score DESC NULLS LAST, developer ASC NULLS LAST
+SELECT * FROM d ORDER BY round(avg_user_score, 9) DESC NULLS LAST, developer ASC NULLS LAST
 )
 UNION ALL
 SELECT '4_reviews_per_year' AS result, count(*) AS num_rows FROM (
@@ -99,7 +99,7 @@ GROUP BY genre
 HAVING count(*) >= 20
 )
 SELECT *, avg_user_score * 10 - avg_metascore AS gap
-FROM g ORDER BY gap DESC NULLS LAST, genre ASC NULLS LAST
+FROM g ORDER BY round(gap, 9) DESC NULLS LAST, genre ASC NULLS LAST
 )
 UNION ALL
 SELECT '6_polarizing_games' AS result, count(*) AS num_rows FROM (
@@ -112,7 +112,7 @@ FROM (SELECT name,
              CAST(sum(mixed_user_reviews_count) AS BIGINT) AS m
       FROM game_listings GROUP BY name)
 WHERE p + n + m >= 30
-ORDER BY polarization DESC NULLS LAST, game ASC NULLS LAST
+ORDER BY round(polarization, 9) DESC NULLS LAST, game ASC NULLS LAST
 )
 UNION ALL
 SELECT '7_publisher_discrepancy' AS result, count(*) AS num_rows FROM (
@@ -132,5 +132,5 @@ SELECT publisher, avg(metascore) AS avg_metascore, avg(user_score) AS avg_user_s
        abs(avg(metascore) - avg(user_score) * 10) AS gap
 FROM t WHERE publisher IS NOT NULL
 GROUP BY publisher
-ORDER BY gap DESC NULLS LAST, publisher ASC NULLS LAST
+ORDER BY round(gap, 9) DESC NULLS LAST, publisher ASC NULLS LAST
 )

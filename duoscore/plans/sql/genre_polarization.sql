@@ -11,4 +11,4 @@ FROM (SELECT genre,
             FROM game_listings WHERE genres IS NOT NULL)
       GROUP BY genre)
 WHERE p + n + m >= 30
-ORDER BY polarization DESC NULLS LAST, genre ASC NULLS LAST
+ORDER BY round(polarization, 9) DESC NULLS LAST, genre ASC NULLS LAST

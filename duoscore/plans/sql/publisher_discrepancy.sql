@@ -15,4 +15,4 @@ SELECT publisher, avg(metascore) AS avg_metascore, avg(user_score) AS avg_user_s
        abs(avg(metascore) - avg(user_score) * 10) AS gap
 FROM t WHERE publisher IS NOT NULL
 GROUP BY publisher
-ORDER BY gap DESC NULLS LAST, publisher ASC NULLS LAST
+ORDER BY round(gap, 9) DESC NULLS LAST, publisher ASC NULLS LAST

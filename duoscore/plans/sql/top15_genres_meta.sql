@@ -10,5 +10,5 @@ HAVING count(*) >= 20
 )
 SELECT * FROM g
 ) WHERE avg_metascore IS NOT NULL
-ORDER BY avg_metascore DESC, genre ASC NULLS LAST
+ORDER BY round(avg_metascore, 9) DESC, genre ASC NULLS LAST
 LIMIT 15

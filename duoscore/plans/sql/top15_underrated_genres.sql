@@ -11,5 +11,5 @@ HAVING count(*) >= 20
 SELECT *, avg_user_score * 10 - avg_metascore AS gap
 FROM g
 ) WHERE gap IS NOT NULL
-ORDER BY gap DESC, genre ASC NULLS LAST
+ORDER BY round(gap, 9) DESC, genre ASC NULLS LAST
 LIMIT 15

@@ -8,4 +8,4 @@ GROUP BY genre
 HAVING count(*) >= 20
 )
 SELECT *, avg_user_score * 10 - avg_metascore AS gap
-FROM g ORDER BY gap DESC NULLS LAST, genre ASC NULLS LAST
+FROM g ORDER BY round(gap, 9) DESC NULLS LAST, genre ASC NULLS LAST
