@@ -39,47 +39,9 @@ from duoscore.sources.paths import fresh_dir
 from duoscore.sources.results import read_result, read_table, write_result
 
 
-def scored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.scored_titles(listings(spark, data_dir))
-
-
-def scores_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.scores_over_time(listings(spark, data_dir))
-
-
-def best_genres_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.best_genres_meta(listings(spark, data_dir))
-
-
-def best_genres_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.best_genres_user(listings(spark, data_dir))
-
-
-def top_developers_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.top_developers_meta(listings(spark, data_dir))
-
-
-def top_developers_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.top_developers_user(listings(spark, data_dir))
-
-
-def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.reviews_per_year(listings(spark, data_dir))
-
-
-def underrated_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.underrated_genres(listings(spark, data_dir))
-
-
-def polarizing_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.polarizing_games(listings(spark, data_dir))
-
-
-def publisher_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.publisher_discrepancy(listings(spark, data_dir))
-
-
 def _over_listings(fn):
+    """Wrap a listing-table analysis as an entry point over a table folder."""
+
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(listings(spark, data_dir))
 
@@ -89,6 +51,19 @@ def _over_listings(fn):
     return run
 
 
+# The study's nine analyses and the population they share.
+scored_titles = _over_listings(study.scored_titles)
+scores_over_time = _over_listings(study.scores_over_time)
+best_genres_meta = _over_listings(study.best_genres_meta)
+best_genres_user = _over_listings(study.best_genres_user)
+top_developers_meta = _over_listings(study.top_developers_meta)
+top_developers_user = _over_listings(study.top_developers_user)
+reviews_per_year = _over_listings(study.reviews_per_year)
+underrated_genres = _over_listings(study.underrated_genres)
+polarizing_games = _over_listings(study.polarizing_games)
+publisher_discrepancy = _over_listings(study.publisher_discrepancy)
+
+# Further analyses of the listing table.
 score_profile_by_platform = _over_listings(breakdowns.score_profile_by_platform)
 score_profile_by_rating = _over_listings(breakdowns.score_profile_by_rating)
 scores_over_time_by_platform = _over_listings(breakdowns.scores_over_time_by_platform)
@@ -110,8 +85,14 @@ approx_median_scores_per_year = _over_listings(estimates.approx_median_scores_pe
 approx_distinct_titles_per_genre = _over_listings(estimates.approx_distinct_titles_per_genre)
 user_score_from_metascore_fit = _over_listings(estimates.user_score_from_metascore_fit)
 critic_user_correlation_by_genre = _over_listings(estimates.critic_user_correlation_by_genre)
+developer_collaboration_components = _over_listings(networks.developer_collaboration_components)
+missing_user_score_prediction = _over_listings(prediction.missing_user_score_prediction)
+score_band_counts = _over_listings(profiles_extra.score_band_counts)
+developer_score_consistency = _over_listings(profiles_extra.developer_score_consistency)
+release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
+publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
 
-
+# Chart data.
 series_critic_score = _over_listings(reports.series_critic_score)
 series_user_score = _over_listings(reports.series_user_score)
 series_critic_reviews = _over_listings(reports.series_critic_reviews)
@@ -125,6 +106,9 @@ top15_polarizing_games = _over_listings(reports.top15_polarizing_games)
 top15_publisher_discrepancy = _over_listings(reports.top15_publisher_discrepancy)
 
 
+# ---------------------------------------------------------------- sources and sinks
+
+
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table read with the declared schema, unchanged."""
     return read_parquet(spark, table_path(data_dir, LISTINGS_TABLE), LISTING_SCHEMA)
@@ -147,6 +131,23 @@ def csv_typing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rejects")
 
 
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly score result written as a headed CSV folder, read back in full with its schema."""
+    path = fresh_dir(spark, "scores-csv")
+    write_result(study.scores_over_time(listings(spark, data_dir)), path, "csv")
+    return read_table(spark, path, RESULT_SCHEMAS["1_scores_over_time"], "csv")
+
+
+def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critic-ranked genre result written as a Parquet folder, read back in full."""
+    path = fresh_dir(spark, "genres-parquet")
+    write_result(study.best_genres_meta(listings(spark, data_dir)), path, "parquet")
+    return read_table(spark, path, RESULT_SCHEMAS["2_best_genres_meta"], "parquet")
+
+
+# ---------------------------------------------------------------- jobs
+
+
 def game_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the nine study results as Parquet folders; returns (result, num_rows)."""
     return jobs.run_study_from_path(spark, table_path(data_dir, LISTINGS_TABLE), fresh_dir(spark, "study"), "parquet")
@@ -157,6 +158,11 @@ def game_study_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_study_from_path(spark, table_path(data_dir, LISTINGS_TABLE), fresh_dir(spark, "study-csv"), "csv")
 
 
+def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study job with its default thresholds and Parquet output; returns (result, num_rows)."""
+    return game_study(spark, data_dir)
+
+
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the study, builds the eleven chart datasets from its written results, returns them as one table."""
     results_root = fresh_dir(spark, "study")
@@ -187,6 +193,9 @@ def result_readback(spark: SparkSession, data_dir: str, name: str = "5_underrate
     return read_result(spark, root, name, RESULT_SCHEMAS[name], "csv")
 
 
+# ---------------------------------------------------------------- re-scrape feed
+
+
 def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the re-scrape feed into the listings, writes the current table and returns it."""
     dst = fresh_dir(spark, "current-listings")
@@ -202,35 +211,10 @@ def refreshed_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User reviews gained per re-scraped link between its first and last snapshot."""
     return feed_plans.review_count_growth(feed(spark, data_dir))
 
 
 def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events that changed a link's critic or user score."""
     return feed_plans.score_change_events(feed(spark, data_dir))
-
-
-developer_collaboration_components = _over_listings(networks.developer_collaboration_components)
-missing_user_score_prediction = _over_listings(prediction.missing_user_score_prediction)
-score_band_counts = _over_listings(profiles_extra.score_band_counts)
-developer_score_consistency = _over_listings(profiles_extra.developer_score_consistency)
-release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
-publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
-
-
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly score result written as a headed CSV folder, read back in full with its schema."""
-    path = fresh_dir(spark, "scores-csv")
-    write_result(study.scores_over_time(listings(spark, data_dir)), path, "csv")
-    return read_table(spark, path, RESULT_SCHEMAS["1_scores_over_time"], "csv")
-
-
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The critic-ranked genre result written as a Parquet folder, read back in full."""
-    path = fresh_dir(spark, "genres-parquet")
-    write_result(study.best_genres_meta(listings(spark, data_dir)), path, "parquet")
-    return read_table(spark, path, RESULT_SCHEMAS["2_best_genres_meta"], "parquet")
-
-
-def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study job with its default thresholds and Parquet output; returns (result, num_rows)."""
-    return game_study(spark, data_dir)
