@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -42,29 +43,59 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, mode: str, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` state partitions (Spark fixes them at the query's first start)."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(
+    df: DataFrame,
+    mode: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None,
+    state_partitions: int | None,
+    prepare=None,
+) -> StreamingQuery:
+    writer = (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(idempotent_batch_writer(table))
+        .foreachBatch(idempotent_batch_writer(table, prepare))
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
     )
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start()
 
 
 # ---------------------------------------------------------------- latest snapshots
 
 
 def start_latest_snapshots(
-    events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest snapshot of every link.
 
     A streaming max-aggregation per link (state: one row per link) emits, per
     micro-batch, the links whose snapshot was touched, with their current value;
     those rows are appended as that batch's folder of ``table``.
+    ``state_partitions`` sets the number of state store partitions at the first
+    start (by default the session's shuffle partitions); a restart keeps it.
     """
-    return _start(latest_snapshots(events), "update", table, checkpoint, trigger)
+    return _start(latest_snapshots(events), "update", table, checkpoint, trigger, state_partitions)
 
 
 def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -230,23 +261,23 @@ def snapshot_contributions(events: DataFrame) -> DataFrame:
     )
 
 
-def start_yearly_totals(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def _per_year(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("year").agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def start_yearly_totals(
+    events: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep per-year totals over the current snapshot of every link.
 
     Each micro-batch's contributions are summed per year before they are written,
     so a batch adds at most one row per year to ``table``.
     """
-    def per_year(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("year").agg(*[F.sum(m).alias(m) for m in MEASURES])
-
-    return (
-        snapshot_contributions(events)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(idempotent_batch_writer(table, per_year))
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    return _start(snapshot_contributions(events), "append", table, checkpoint, trigger, state_partitions, _per_year)
 
 
 def read_yearly_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -308,9 +339,15 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_counts(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_hourly_counts(
+    events: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep the hourly counts; each batch writes the hours it changed."""
-    return _start(hourly_counts(events), "update", table, checkpoint, trigger)
+    return _start(hourly_counts(events), "update", table, checkpoint, trigger, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_previous_event_is_right_when_one_link_spans_partitions(spark):
         for j, e in enumerate(events):
             expected[e["scrape_id"]] = (j > 0, events[j - 1]["metascore"] if j > 0 else None)
     assert got == expected
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    _land(spark, landing, FILE_1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = fs.start_latest_snapshots(fs.read_feed_stream(spark, landing), table, ckpt, state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert fs.read_latest_snapshots(spark, table).count() == 2
