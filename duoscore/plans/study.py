@@ -19,6 +19,8 @@ from duoscore.operators.profiles import review_totals, score_means, score_profil
 from duoscore.operators.ranking import rank_by
 from duoscore.operators.sentiment import polarization
 
+# The study's inclusive minimum group sizes: listing-token pairs per genre,
+# scored titles per developer, and bucketed user reviews per title.
 MIN_GENRE_GAMES = 20
 MIN_DEVELOPER_TITLES = 3
 MIN_REVIEWS = 30

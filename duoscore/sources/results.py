@@ -11,8 +11,14 @@ from duoscore.sources.paths import path_exists
 FORMATS = ("parquet", "csv")
 
 # CSV as written and read back: a header line, RFC 4180 quoting (inner quotes
-# doubled), an empty field for NULL. Spark's writer trims edge spaces of strings.
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# doubled), an empty field for NULL, and strings written without edge spaces.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
 
