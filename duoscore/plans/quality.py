@@ -50,35 +50,47 @@ def listing_column_profile(listings: DataFrame) -> DataFrame:
 
     The table is unpivoted into (column, value) pairs and counted per pair with a
     map-side combine, so low-cardinality columns shrink before the shuffle and the
-    19 exact distinct counts cost one shuffle rather than one per column.
+    19 exact distinct counts cost one shuffle rather than one per column. The
+    result has one row per schema column even for an empty table.
     """
     fields = list(LISTING_SCHEMA.fields)
-    is_string = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
     cells = listings.select(
         F.explode(
             F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("v")) for f in fields])
         ).alias("cell")
     ).select("cell.column_name", "cell.v")
     per_value = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    string_col = F.col("column_name").isin([n for n, s in is_string.items() if s])
     v = F.col("v")
     padded = v.startswith(" ") | v.endswith(" ")
-    profile = per_value.groupBy("column_name").agg(
+    counts = per_value.groupBy("column_name").agg(
+        # Every column has exactly one cell per row, so its cell count is the row count.
         F.sum("n").alias("total_rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).alias("empty_count"),
-        F.coalesce(F.sum(F.when(padded, F.col("n"))), F.lit(0)).alias("padded_count"),
+        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(v == "", F.col("n"))).alias("empty_count"),
+        F.sum(F.when(padded, F.col("n"))).alias("padded_count"),
         F.count(v).alias("distinct_count"),
     )
-    order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("column_name"))
-    return profile.select(
-        "column_name",
-        F.col("total_rows").cast("bigint").alias("total_rows"),
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.when(string_col, F.col("empty_count")).cast("bigint").alias("empty_count"),
-        F.when(string_col, F.col("padded_count")).cast("bigint").alias("padded_count"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
-    ).orderBy(order)
+    # The 19 schema columns, in order: a fixed 19-row table joined by broadcast.
+    columns = listings.sparkSession.createDataFrame(
+        [(f.name, i, isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
+        "column_name string, position int, is_string boolean",
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        F.broadcast(columns)
+        .join(counts, on="column_name", how="left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("total_rows").cast("bigint"), zero).alias("total_rows"),
+            F.coalesce(F.col("null_count").cast("bigint"), zero).alias("null_count"),
+            F.when(F.col("is_string"), F.coalesce(F.col("empty_count").cast("bigint"), zero)).alias("empty_count"),
+            F.when(F.col("is_string"), F.coalesce(F.col("padded_count").cast("bigint"), zero)).alias("padded_count"),
+            F.coalesce(F.col("distinct_count").cast("bigint"), zero).alias("distinct_count"),
+            "position",
+        )
+        .orderBy("position")
+        .drop("position")
+    )
 
 
 def distinct_listings(listings: DataFrame) -> DataFrame:

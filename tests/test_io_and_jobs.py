@@ -113,3 +113,13 @@ def test_csv_text_layout(spark):
     assert [tuple(r) for r in back] == [
         ("RPG", 90.0, 1), ("RPG", 80.5, 2), ("A,B", 70.25, 3), (None, 60.0, 4), ('say "hi"', 1e-3, 6), (None, None, 5)
     ]
+
+
+def test_column_profile_of_an_empty_table_has_every_column(spark):
+    from duoscore.plans.quality import listing_column_profile
+    from duoscore.schema import LISTING_COLUMNS, LISTING_SCHEMA
+
+    rows = listing_column_profile(spark.createDataFrame([], LISTING_SCHEMA)).collect()
+    assert [r.column_name for r in rows] == LISTING_COLUMNS
+    assert all(r.total_rows == 0 and r.null_count == 0 and r.distinct_count == 0 for r in rows)
+    assert rows[0].empty_count == 0 and rows[8].empty_count is None
