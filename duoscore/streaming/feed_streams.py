@@ -25,8 +25,13 @@ from duoscore.functions.measures import utc_hour_start
 from duoscore.operators.dedup import last_per_key
 from duoscore.operators.merge import latest_snapshots
 from duoscore.schema import FEED_SCHEMA, LISTING_COLUMNS
-from duoscore.sources.paths import path_exists
-from duoscore.streaming.sinks import idempotent_batch_writer
+from duoscore.streaming.sinks import (
+    compact,
+    idempotent_batch_writer,
+    last_batch_id,
+    latest_compaction,
+    read_stream_table,
+)
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -98,14 +103,6 @@ def start_latest_snapshots(
     return _start(latest_snapshots(events), "update", table, checkpoint, trigger, state_partitions)
 
 
-def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All written batch folders of ``table`` with ``batch_id``; empty when none was written yet."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table)
-
-
 SNAPSHOT_SCHEMA = T.StructType(
     [
         FEED_SCHEMA["link"],
@@ -125,7 +122,7 @@ HOURLY_SCHEMA = T.StructType(
 
 def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
     """The current snapshot table: for each link the newest row over all written batches."""
-    rows = _read_batches(spark, table, SNAPSHOT_SCHEMA)
+    rows = read_stream_table(spark, table, SNAPSHOT_SCHEMA)
     rest = [c for c in LISTING_COLUMNS if c != "link"]
     return last_per_key(rows, ["link"], ["scraped_at", "scrape_id"], ["scrape_id", "scraped_at", *rest])
 
@@ -283,7 +280,7 @@ def start_yearly_totals(
 def read_yearly_totals(spark: SparkSession, table: str) -> DataFrame:
     """Per-year totals summed over all written batches; years without current snapshots drop out."""
     return (
-        _read_batches(spark, table, CONTRIBUTION_SCHEMA)
+        read_stream_table(spark, table, CONTRIBUTION_SCHEMA)
         .groupBy("year")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
         .where(F.col("rows") > 0)
@@ -352,6 +349,50 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly counts: for each hour the value from the latest batch that changed it."""
-    rows = _read_batches(spark, table, HOURLY_SCHEMA)
+    rows = read_stream_table(spark, table, HOURLY_SCHEMA)
     latest = last_per_key(rows, ["hour_start"], ["batch_id"], ["num_events", "num_links"])
     return latest.orderBy("hour_start")
+
+
+# ---------------------------------------------------------------- compaction
+
+
+def _compact(spark: SparkSession, table: str, schema: T.StructType, state_of) -> int | None:
+    upto = last_batch_id(spark, table, schema)
+    if upto is None or upto == latest_compaction(spark, table):
+        return upto  # nothing written yet, or nothing new since the last compaction
+    rows = read_stream_table(spark, table, schema).where(F.col("batch_id") <= upto)
+    compact(spark, table, state_of(rows), upto)
+    return upto
+
+
+def compact_latest_snapshots(spark: SparkSession, table: str) -> int | None:
+    """Write the current snapshot of every link as one compaction; returns the batch id it covers."""
+    rest = [c for c in LISTING_COLUMNS if c != "link"]
+    return _compact(
+        spark,
+        table,
+        SNAPSHOT_SCHEMA,
+        lambda rows: last_per_key(rows, ["link"], ["scraped_at", "scrape_id"], ["scrape_id", "scraped_at", *rest]),
+    )
+
+
+def compact_yearly_totals(spark: SparkSession, table: str) -> int | None:
+    """Write the summed yearly totals as one compaction; returns the batch id it covers."""
+    return _compact(
+        spark,
+        table,
+        CONTRIBUTION_SCHEMA,
+        # Years whose snapshots were all replaced hold only retracted sums: drop them.
+        lambda rows: rows.groupBy("year").agg(*[F.sum(m).alias(m) for m in MEASURES]).where(F.col("rows") != 0),
+    )
+
+
+def compact_hourly_counts(spark: SparkSession, table: str) -> int | None:
+    """Write the current hourly counts as one compaction; returns the batch id it covers."""
+    return _compact(
+        spark,
+        table,
+        HOURLY_SCHEMA,
+        lambda rows: last_per_key(rows, ["hour_start"], ["batch_id"], ["num_events", "num_links"]),
+    )

@@ -193,3 +193,37 @@ def test_state_partitions_apply_to_the_query_only(spark):
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert fs.read_latest_snapshots(spark, table).count() == 2
+
+
+@pytest.mark.parametrize(
+    "start,read,compact_fn",
+    [
+        (fs.start_latest_snapshots, fs.read_latest_snapshots, fs.compact_latest_snapshots),
+        (fs.start_yearly_totals, fs.read_yearly_totals, fs.compact_yearly_totals),
+        (fs.start_hourly_counts, fs.read_hourly_counts, fs.compact_hourly_counts),
+    ],
+)
+def test_compaction_keeps_the_result_and_later_batches_still_count(spark, start, read, compact_fn):
+    from compare import normalized
+
+    plain_landing, plain_table, plain_ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    for rows in (FILE_1, FILE_2, FILE_3):
+        _land(spark, plain_landing, rows)
+    _run_to_end(start, spark, plain_landing, plain_table, plain_ckpt)
+
+    landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    assert compact_fn(spark, table) is None  # nothing written yet
+    _land(spark, landing, FILE_1)
+    _land(spark, landing, FILE_2)
+    _run_to_end(start, spark, landing, table, ckpt)
+    first = compact_fn(spark, table)
+    assert first is not None
+    _land(spark, landing, FILE_3)
+    _run_to_end(start, spark, landing, table, ckpt)
+    assert compact_fn(spark, table) >= first
+    assert compact_fn(spark, table) >= first  # compacting again without new batches changes nothing
+
+    def rows(t):
+        return sorted(normalized([tuple(r) for r in read(spark, t).collect()]), key=repr)
+
+    assert rows(table) == rows(plain_table)
