@@ -215,6 +215,11 @@ def review_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_plans.review_count_growth(feed(spark, data_dir))
 
 
+def user_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each re-scraped link's user score moved between its first and last scored snapshot."""
+    return feed_plans.user_score_drift(feed(spark, data_dir))
+
+
 def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events that changed a link's critic or user score."""
     return feed_plans.score_change_events(feed(spark, data_dir))
