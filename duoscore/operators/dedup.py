@@ -27,6 +27,20 @@ def ascending_nulls_last_key(columns: Sequence[str]) -> Column:
     return F.struct(*parts)
 
 
+def first_row(order_by: Sequence[str], payload: Sequence[str], where: Column | None = None) -> Column:
+    """Aggregate expression: the whole ``payload`` row that sorts first by ``order_by``
+    (ascending, NULLs last), among rows matching ``where``; a struct with fields
+    ``k`` (sort key), optionally ``t`` (tie-break) and ``row``, NULL when no row matches.
+    """
+    # Only columns outside the ordering can still differ between tied rows.
+    tie_break = [c for c in payload if c not in order_by]
+    parts = [ascending_nulls_last_key(order_by).alias("k")]
+    if tie_break:
+        parts.append(ascending_nulls_last_key(tie_break).alias("t"))
+    candidate = F.struct(*parts, F.struct(*payload).alias("row"))
+    return F.min(candidate if where is None else F.when(where, candidate))
+
+
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -38,12 +52,7 @@ def first_per_key(
     form one group. Returns ``keys`` followed by ``columns``.
     """
     payload = [c for c in columns if c not in keys]
-    # Only columns outside the ordering can still differ between tied rows.
-    tie_break = [c for c in payload if c not in order_by]
-    parts = [ascending_nulls_last_key(order_by).alias("k")]
-    if tie_break:
-        parts.append(ascending_nulls_last_key(tie_break).alias("t"))
-    best = F.min(F.struct(*parts, F.struct(*payload).alias("row"))).alias("_best")
+    best = first_row(order_by, payload).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in payload])
 
 

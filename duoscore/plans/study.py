@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duoscore.functions.measures import abs_gap, signed_gap
+from duoscore.functions.measures import abs_gap, non_mixed_share, signed_gap
 from duoscore.functions.tokens import explode_tokens
-from duoscore.operators.dedup import first_per_key
+from duoscore.operators.dedup import first_per_key, first_row
 from duoscore.operators.profiles import review_totals, score_means, score_profile, with_release_year
 from duoscore.operators.ranking import rank_by
-from duoscore.operators.sentiment import polarization
+from duoscore.operators.sentiment import bucket_columns, polarization
 
 # The study's inclusive minimum group sizes: listing-token pairs per genre,
 # scored titles per developer, and bucketed user reviews per title.
@@ -35,6 +35,49 @@ def fully_scored(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("metascore").isNotNull() & F.col("user_score").isNotNull())
 
 
+def title_profile(listings: DataFrame) -> DataFrame:
+    """One row per title (exact name) with what both title-level results need.
+
+    ``survivor`` is the title's scored_titles row (NULL when no listing is fully
+    scored) and the three user bucket sums cover every listing. Computing both in
+    one aggregation reads and shuffles the table once for the two results.
+    """
+    pos, neg, mixed = bucket_columns("user")
+    scored = F.col("metascore").isNotNull() & F.col("user_score").isNotNull()
+    payload = [c for c in SCORED_COLUMNS if c != "name"]
+    return listings.groupBy("name").agg(
+        first_row(SURVIVOR_ORDER, payload, where=scored).alias("survivor"),
+        F.sum(pos).alias("positive_user_reviews"),
+        F.sum(neg).alias("negative_user_reviews"),
+        F.sum(mixed).alias("mixed_user_reviews"),
+    )
+
+
+def scored_titles_from(profile: DataFrame) -> DataFrame:
+    """The scored_titles rows of a :func:`title_profile`."""
+    return profile.where(F.col("survivor").isNotNull()).select(
+        "name", *[F.col(f"survivor.row.{c}").alias(c) for c in SCORED_COLUMNS if c != "name"]
+    )
+
+
+def polarizing_games_from(profile: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """The polarizing_games rows of a :func:`title_profile`."""
+    p, n, m = "positive_user_reviews", "negative_user_reviews", "mixed_user_reviews"
+    out = (
+        profile.withColumn("total_user_reviews", F.col(p) + F.col(n) + F.col(m))
+        .where(F.col("total_user_reviews") >= min_reviews)
+        .select(
+            F.col("name").alias("game"),
+            p,
+            n,
+            m,
+            "total_user_reviews",
+            non_mixed_share(p, n, "total_user_reviews").alias("polarization"),
+        )
+    )
+    return rank_by(out, "polarization", "game")
+
+
 def scored_titles(listings: DataFrame) -> DataFrame:
     """One fully scored listing per title (exact name; all NULL names are one title).
 

@@ -123,3 +123,26 @@ def test_column_profile_of_an_empty_table_has_every_column(spark):
     assert [r.column_name for r in rows] == LISTING_COLUMNS
     assert all(r.total_rows == 0 and r.null_count == 0 and r.distinct_count == 0 for r in rows)
     assert rows[0].empty_count == 0 and rows[8].empty_count is None
+
+
+def test_study_job_results_equal_the_standalone_queries(spark, sf001):
+    from compare import normalized
+
+    data = listings(spark, sf001)
+    root = fresh_dir(spark, "study-equal")
+    jobs.run_study(data, root)
+    standalone = {
+        "1_scores_over_time": study.scores_over_time(data),
+        "2_best_genres_meta": study.best_genres_meta(data),
+        "2_best_genres_user": study.best_genres_user(data),
+        "3_top_developers_meta": study.top_developers_meta(data),
+        "3_top_developers_user": study.top_developers_user(data),
+        "4_reviews_per_year": study.reviews_per_year(data),
+        "5_underrated_genres": study.underrated_genres(data),
+        "6_polarizing_games": study.polarizing_games(data),
+        "7_publisher_discrepancy": study.publisher_discrepancy(data),
+    }
+    for name, df in standalone.items():
+        written = [tuple(r) for r in spark.read.parquet(f"{root}/{name}").collect()]
+        # Written in the stated order, row for row.
+        assert normalized(written) == normalized([tuple(r) for r in df.collect()]), name
