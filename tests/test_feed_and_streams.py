@@ -9,6 +9,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from duoscore.operators.merge import upsert_latest
 from duoscore.plans import feed as feed_plans
@@ -227,3 +229,57 @@ def test_compaction_keeps_the_result_and_later_batches_still_count(spark, start,
         return sorted(normalized([tuple(r) for r in read(spark, t).collect()]), key=repr)
 
     assert rows(table) == rows(plain_table)
+
+
+event = st.fixed_dictionaries(
+    {
+        "link": st.sampled_from(["/a", "/b", "/c", "/d"]),
+        "hours": st.integers(0, 30),
+        "year": st.sampled_from([None, 2019, 2020, 2021]),
+        "metascore": st.one_of(st.none(), st.integers(0, 100)),
+        "user_score": st.one_of(st.none(), st.just(float("nan")), st.integers(0, 40).map(lambda x: x / 4)),
+        "reviews": st.one_of(st.none(), st.integers(0, 50)),
+    }
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(event, min_size=1, max_size=30), redeliver=st.lists(st.integers(0, 29), max_size=5))
+def test_streams_equal_batch_results_on_generated_feeds(spark, events, redeliver):
+    """Made-up feeds with late events (random times) and redeliveries, arriving in three files."""
+    from compare import normalized
+    from duoscore.plans.study import reviews_per_year, scores_over_time
+
+    rows = [
+        ev(i, e["hours"], e["link"], release_date=dt.date(e["year"], 3, 1) if e["year"] else None,
+           metascore=e["metascore"], user_score=e["user_score"], user_reviews_count=e["reviews"],
+           critic_reviews_count=e["reviews"])
+        for i, e in enumerate(events)
+    ]
+    rows += [rows[i] for i in redeliver if i < len(rows)]
+    thirds = [rows[0::3], rows[1::3], rows[2::3]]
+    landing = fresh_dir(spark, "gen-landing")
+    for part in thirds:
+        if part:
+            _land(spark, landing, part)
+
+    batch_feed = feed_rows(spark, rows)
+    current = feed_plans.latest_listing_snapshots(batch_feed)
+
+    snap_table, snap_ckpt = fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    _run_to_end(fs.start_latest_snapshots, spark, landing, snap_table, snap_ckpt)
+    streamed = fs.read_latest_snapshots(spark, snap_table)
+    assert sorted(normalized(map(tuple, streamed.collect())), key=repr) == sorted(
+        normalized(map(tuple, current.collect())), key=repr
+    )
+
+    year_table, year_ckpt = fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    _run_to_end(fs.start_yearly_totals, spark, landing, year_table, year_ckpt)
+    totals = fs.read_yearly_totals(spark, year_table)
+    listing_view = current.drop("scrape_id", "scraped_at")
+    assert normalized(map(tuple, fs.scores_over_time_from_totals(totals).collect())) == normalized(
+        map(tuple, scores_over_time(listing_view).collect())
+    )
+    assert normalized(map(tuple, fs.reviews_per_year_from_totals(totals).collect())) == normalized(
+        map(tuple, reviews_per_year(listing_view).collect())
+    )
