@@ -6,11 +6,11 @@ WITH cur AS (
 SELECT DISTINCT link, name, developer, publisher, summary, genres, rating, platform, release_date,
        metascore, critic_reviews_count, positive_critic_reviews_count, mixed_critic_reviews_count,
        negative_critic_reviews_count, user_score, user_reviews_count, positive_user_reviews_count,
-       mixed_user_reviews_count, negative_user_reviews_count, CAST(NULL AS TIMESTAMPTZ) AS last_scraped_at
+       mixed_user_reviews_count, negative_user_reviews_count, CAST(NULL AS TIMESTAMP) AS last_scraped_at
 FROM game_listings WHERE link NOT IN (SELECT link FROM cur)
 UNION ALL
 SELECT link, name, developer, publisher, summary, genres, rating, platform, release_date,
        metascore, critic_reviews_count, positive_critic_reviews_count, mixed_critic_reviews_count,
        negative_critic_reviews_count, user_score, user_reviews_count, positive_user_reviews_count,
-       mixed_user_reviews_count, negative_user_reviews_count, scraped_at AS last_scraped_at
+       mixed_user_reviews_count, negative_user_reviews_count, timezone('UTC', scraped_at) AS last_scraped_at
 FROM cur

@@ -1,5 +1,5 @@
 -- The newest event of every fed link by (scraped_at, scrape_id).
-SELECT link, scrape_id, scraped_at, name, developer, publisher, summary, genres, rating,
+SELECT link, scrape_id, timezone('UTC', scraped_at) AS scraped_at, name, developer, publisher, summary, genres, rating,
        platform, release_date, metascore, critic_reviews_count, positive_critic_reviews_count,
        mixed_critic_reviews_count, negative_critic_reviews_count, user_score,
        user_reviews_count, positive_user_reviews_count, mixed_user_reviews_count,

@@ -8,7 +8,7 @@ WITH e AS (
             count(*) OVER (PARTITION BY link) AS k
   FROM e
 )
-SELECT f.link, f.scraped_at AS first_scraped_at, l.scraped_at AS last_scraped_at,
+SELECT f.link, timezone('UTC', f.scraped_at) AS first_scraped_at, timezone('UTC', l.scraped_at) AS last_scraped_at,
        CAST(f.user_reviews_count AS BIGINT) AS first_user_reviews,
        CAST(l.user_reviews_count AS BIGINT) AS last_user_reviews,
        f.k AS num_snapshots,

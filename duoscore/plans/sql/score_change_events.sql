@@ -6,7 +6,7 @@ WITH e AS (
          row_number() OVER w AS n
   FROM e WINDOW w AS (PARTITION BY link ORDER BY scraped_at, scrape_id)
 )
-SELECT link, scrape_id, scraped_at, old_metascore, metascore AS new_metascore,
+SELECT link, scrape_id, timezone('UTC', scraped_at) AS scraped_at, old_metascore, metascore AS new_metascore,
        old_user_score, user_score AS new_user_score
 FROM p
 WHERE n > 1 AND (old_metascore IS DISTINCT FROM metascore OR old_user_score IS DISTINCT FROM user_score)

@@ -8,7 +8,7 @@ WITH e AS (
             count(*) OVER (PARTITION BY link) AS k
   FROM e
 )
-SELECT f.link, f.scraped_at AS first_scraped_at, l.scraped_at AS last_scraped_at,
+SELECT f.link, timezone('UTC', f.scraped_at) AS first_scraped_at, timezone('UTC', l.scraped_at) AS last_scraped_at,
        f.user_score AS first_user_score, l.user_score AS last_user_score,
        f.k AS num_snapshots, l.user_score - f.user_score AS drift
 FROM r f JOIN r l ON f.link = l.link AND f.a = 1 AND l.z = 1
