@@ -91,6 +91,7 @@ score_band_counts = _over_listings(profiles_extra.score_band_counts)
 developer_score_consistency = _over_listings(profiles_extra.developer_score_consistency)
 release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
 publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
+rating_gap_by_year = _over_listings(profiles_extra.rating_gap_by_year)
 
 # Chart data.
 series_critic_score = _over_listings(reports.series_critic_score)

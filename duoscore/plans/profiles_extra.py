@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duoscore.functions.measures import USER_TO_CRITIC_SCALE
+from duoscore.functions.measures import USER_TO_CRITIC_SCALE, signed_gap
 from duoscore.functions.tokens import explode_tokens
-from duoscore.operators.profiles import score_means
+from duoscore.operators.profiles import score_means, score_profile, with_release_year
 from duoscore.operators.ranking import rank_by
 from duoscore.plans.study import MIN_DEVELOPER_TITLES, scored_titles
 
@@ -70,6 +70,17 @@ def release_month_seasonality(listings: DataFrame) -> DataFrame:
     )
 
 
+def rating_gap_by_year(listings: DataFrame) -> DataFrame:
+    """Per (release year, age rating): listing count, both score means and the signed gap
+    ``avg_user_score x 10 - avg_metascore``. NULL dates are left out; the NULL rating is
+    its own group. Ordered by year, then rating with NULL last.
+    """
+    profile = score_profile(with_release_year(listings), ["year", "rating"])
+    return profile.withColumn("gap", signed_gap("avg_user_score", "avg_metascore")).orderBy(
+        F.asc("year"), F.asc_nulls_last("rating")
+    )
+
+
 def publisher_portfolio(listings: DataFrame) -> DataFrame:
     """Per whole publisher string (NULL left out): listings, distinct titles and platforms, both means.
 
