@@ -85,6 +85,7 @@ approx_median_scores_per_year = _over_listings(estimates.approx_median_scores_pe
 approx_distinct_titles_per_genre = _over_listings(estimates.approx_distinct_titles_per_genre)
 user_score_from_metascore_fit = _over_listings(estimates.user_score_from_metascore_fit)
 critic_user_correlation_by_genre = _over_listings(estimates.critic_user_correlation_by_genre)
+review_volume_vs_gap = _over_listings(estimates.review_volume_vs_gap)
 developer_collaboration_components = _over_listings(networks.developer_collaboration_components)
 missing_user_score_prediction = _over_listings(prediction.missing_user_score_prediction)
 score_band_counts = _over_listings(profiles_extra.score_band_counts)

@@ -121,3 +121,41 @@ def critic_user_correlation_by_genre(listings: DataFrame, min_pairs: int = MIN_G
         )
     )
     return rank_by(out, "correlation", "genre", ascending=True)
+
+
+def review_volume_vs_gap(listings: DataFrame, min_pairs: int = MIN_GENRE_GAMES) -> DataFrame:
+    """Per genre token: does disagreement grow with attention? The Pearson correlation
+    between a fully scored listing's user review count and its signed gap
+    (user score x 10 - critic score), over listings with a review count and a
+    numeric user score; genres with at least ``min_pairs`` such pairs. NULL when
+    either has no spread. Ordered by correlation descending, NULLs last.
+    """
+    scored = _numeric_scores(listings).where(F.col("user_reviews_count").isNotNull())
+    pairs = explode_tokens(
+        scored.select(
+            "genres",
+            F.col("user_reviews_count").cast("double").alias("x"),
+            (F.col("user_score") * 10 - F.col("metascore")).alias("y"),
+        ),
+        "genres",
+        "genre",
+    )
+    out = (
+        pairs.groupBy("genre")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_pop("x", "y").alias("_cxy"),
+            F.var_pop("x").alias("_vx"),
+            F.var_pop("y").alias("_vy"),
+        )
+        .where(F.col("n") >= min_pairs)
+        .select(
+            "genre",
+            "n",
+            F.when(
+                (F.col("_vx") > 0) & (F.col("_vy") > 0),
+                F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy")),
+            ).alias("correlation"),
+        )
+    )
+    return rank_by(out, "correlation", "genre")
