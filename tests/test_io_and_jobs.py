@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from duoscore.plans import catalog, jobs, reports, study
 from duoscore.schema import RESULT_NAMES, RESULT_SCHEMAS
@@ -143,6 +144,35 @@ def test_study_job_results_equal_the_standalone_queries(spark, sf001):
         "7_publisher_discrepancy": study.publisher_discrepancy(data),
     }
     for name, df in standalone.items():
-        written = [tuple(r) for r in spark.read.parquet(f"{root}/{name}").collect()]
-        # Written in the stated order, row for row.
+        written = rows_in_part_order(spark, f"{root}/{name}", RESULT_SCHEMAS[name], "parquet")
+        # Written in the stated order, row for row, across parts in part-name order.
         assert normalized(written) == normalized([tuple(r) for r in df.collect()]), name
+
+
+def rows_in_part_order(spark, path, schema, fmt):
+    """The rows of a written folder, reading its part files one by one in part-name order."""
+    import glob
+
+    out = []
+    for part in sorted(glob.glob(f"{path}/part-*")):
+        out += [tuple(r) for r in read_table(spark, part, schema, fmt).collect()]
+    return out
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_multi_part_results_keep_their_order_across_parts(spark, sf001, fmt):
+    import glob
+
+    from compare import normalized
+
+    src = study.polarizing_games(listings(spark, sf001))
+    # Force several part files; the range shuffle keeps the stated global order.
+    multi = src.repartitionByRange(4, F.desc("polarization"), F.asc("game"))
+    path = fresh_dir(spark, f"multi-{fmt}")
+    n = write_result(multi.sortWithinPartitions(F.desc("polarization"), F.asc("game")), path, fmt)
+    assert len(glob.glob(f"{path}/part-*")) > 1
+    schema = RESULT_SCHEMAS["6_polarizing_games"]
+    root, name = path.rsplit("/", 1)
+    assert read_result(spark, root, name, schema, fmt).count() == n == src.count()
+    in_order = rows_in_part_order(spark, path, schema, fmt)
+    assert [r[5] for r in normalized(in_order)] == [r[5] for r in normalized([tuple(r) for r in src.collect()])]
