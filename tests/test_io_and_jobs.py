@@ -93,8 +93,6 @@ def test_parquet_roundtrip_is_exact(spark, sf001):
 def test_csv_text_layout(spark):
     import glob
 
-    from pyspark.sql import functions as F
-
     rows = [(" RPG", 90.0, 1), ("RPG", 80.5, 2), ("A,B", 70.25, 3), ("", 60.0, 4), (None, None, 5), ('say "hi"', 1e-3, 6)]
     df = spark.createDataFrame(rows, "genre string, avg double, n bigint").orderBy(F.desc_nulls_last("avg"))
     path = fresh_dir(spark, "layout")
