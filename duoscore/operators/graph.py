@@ -4,8 +4,8 @@ Labels start as the node itself and shrink to the smallest node of the
 component by two moves per round: every node takes the smallest label among
 itself and its neighbours, then jumps to the label of its label (pointer
 jumping, which halves long chains). Each round is a join and a map-side
-combined aggregation; the label table is checkpointed every round so lineage
-stays one round deep, and the loop stops when a round changes no label.
+combined aggregation; the relaxed labels are checkpointed every round so
+lineage stays one round deep, and the loop stops when a round changes no label.
 """
 
 from __future__ import annotations
@@ -43,13 +43,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = relaxed.join(parent, on="label", how="left").select(
             "node", F.least(F.col("label"), F.coalesce("jump", "label")).alias("label")
         )
-        updated = jumped.checkpoint()
+        # One step from this round's checkpoint, so caching is enough here.
+        updated = jumped.persist()
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), on="node")
             .where(F.col("label") != F.col("old"))
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = updated
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
