@@ -166,3 +166,22 @@ def test_file_reader_matches_record_parser(spark, tmp_path):
     )
     assert from_files == from_records
     assert len(from_files) == 3
+
+
+def test_quarantine_writes_typed_rows_and_rejects_side_by_side(spark):
+    from duoscore.plans.workflows import quarantine_exports
+    from duoscore.sources.paths import fresh_dir
+
+    # Made-up export records: one clean, one with lost values, one short.
+    good = _row(link="/g/1", metascore="80", user_score="7.5", release_date="2020-01-02")
+    bad = _row(link="/g/2", metascore="85.0", user_score="tbd")
+    short = "/g/3,Only,Three"
+    root = fresh_dir(spark, "quarantine")
+    manifest = {r.output: r.num_rows for r in quarantine_exports(spark, _records(spark, [good, bad, short]), root).collect()}
+    assert manifest == {"listings": 3, "rejects": 2}
+    rejects = sorted((r.record_no, r.num_fields, list(r.bad_columns)) for r in spark.read.parquet(f"{root}/rejects").collect())
+    assert rejects == [(2, 19, ["metascore", "user_score"]), (3, 3, [])]
+    typed = spark.read.parquet(f"{root}/listings")
+    assert typed.columns[:2] == ["export_id", "record_no"] and typed.count() == 3
+    with pytest.raises(FileExistsError):
+        quarantine_exports(spark, _records(spark, [good]), root)
