@@ -174,3 +174,43 @@ def test_multi_part_results_keep_their_order_across_parts(spark, sf001, fmt):
     assert read_result(spark, root, name, schema, fmt).count() == n == src.count()
     in_order = rows_in_part_order(spark, path, schema, fmt)
     assert [r[5] for r in normalized(in_order)] == [r[5] for r in normalized([tuple(r) for r in src.collect()])]
+
+
+def test_refreshed_study_counts_match_the_merged_table(spark, sf001):
+    from duoscore.plans import workflows
+    from duoscore.plans.feed import current_listings
+    from duoscore.schema import FEED_SCHEMA
+    from duoscore.sources.listings import read_parquet
+
+    root = fresh_dir(spark, "refresh")
+    listings_path = os.path.join(sf001, "game_listings.parquet")
+    feed_path = os.path.join(sf001, "listing_rescrapes.parquet")
+    manifest = {r.output: r.num_rows for r in workflows.refreshed_study(spark, listings_path, feed_path, root).collect()}
+    assert list(manifest) == ["current_listings", *RESULT_NAMES]
+    merged = current_listings(listings(spark, sf001), read_parquet(spark, feed_path, FEED_SCHEMA))
+    assert manifest["current_listings"] == merged.count()
+    assert manifest["2_best_genres_meta"] == study.best_genres_meta(merged).count()
+    with pytest.raises(FileExistsError):
+        workflows.refreshed_study(spark, listings_path, feed_path, root)
+
+
+def test_study_from_csv_files_reports_every_output(spark, sf001, tmp_path):
+    import duckdb
+
+    from duoscore.plans import workflows
+
+    records = duckdb.sql(
+        f"SELECT export_id, record FROM '{sf001}/listing_csv_records.parquet' ORDER BY export_id, record_no"
+    ).fetchall()
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    by_export: dict[int, list[str]] = {}
+    for export_id, record in records:
+        by_export.setdefault(export_id, []).append(record)
+    for export_id, lines in by_export.items():
+        (folder / f"export-{export_id}.csv").write_text("".join(line + "\n" for line in lines))
+    root = fresh_dir(spark, "csv-study")
+    manifest = {r.output: r.num_rows for r in workflows.study_from_csv_files(spark, str(folder), root).collect()}
+    assert len(manifest) == 21
+    assert manifest["listings"] == len(records) - len(by_export)
+    assert all(manifest[f"chart:{c}"] <= 15 for c in ("genres_meta", "polarizing_games"))
