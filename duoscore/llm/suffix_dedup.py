@@ -28,10 +28,12 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from duoscore.llm.storage import stored
 
@@ -269,13 +271,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
+@F.pandas_udf(StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without the half characters."""
+    return texts.map(lambda b: b.decode("utf-8", "ignore"))
+
+
 def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; rows and other columns stay.
 
     Half characters left by a cut are dropped. ``n_chars``, where present, follows the text.
     """
     changed = remove_repeats(docs, min_bytes).where(F.col("n_removed") > 0)
-    cut = changed.select("doc_id", F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "").alias("_cut"))
+    cut = changed.select("doc_id", whole_characters("kept").alias("_cut"))
     text = F.coalesce("_cut", "text")
     columns = {"text": text} | ({"n_chars": F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("_cut").cast("long"))} if "n_chars" in docs.columns else {})
     return docs.join(cut, on="doc_id", how="left").withColumns(columns).select(docs.columns)
