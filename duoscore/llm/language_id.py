@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duoscore.llm.storage import short_text_batches
+
 #: N-grams kept per language, and compared per document.
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 
-#: Distinct n-grams held by a training task before it passes them on.
-_HELD = 2_000_000
+#: N-grams that a training task holds before it counts them, and distinct ones before it passes them on.
+_HELD = 1_000_000
 _EDGE = 32
 
 
@@ -57,29 +59,42 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     """(lang, ngram, n): how often each n-gram occurs in the texts of each language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        counted: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        waiting: dict[str, list[np.ndarray]] = {}
+
+        def count() -> None:
+            for lang, parts in waiting.items():
+                codes, counts = np.unique(np.concatenate(parts), return_counts=True)
+                if lang in counted:
+                    both = np.concatenate((counted[lang][0], codes))
+                    weights = np.concatenate((counted[lang][1], counts))
+                    codes, where = np.unique(both, return_inverse=True)
+                    counts = np.zeros(len(codes), np.int64)
+                    np.add.at(counts, where, weights)
+                counted[lang] = codes, counts
+            waiting.clear()
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for lang, (codes, counts) in held.items():
-                arrays = [pa.array([lang]).take(pa.array(np.zeros(len(codes), int))), pa.array(codes), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["lang", "ngram", "n"])
+            for lang, (codes, counts) in counted.items():
+                langs = pa.array([lang]).take(pa.array(np.zeros(len(codes), int)))
+                yield pa.RecordBatch.from_arrays([langs, pa.array(codes), pa.array(counts)], names=["lang", "ngram", "n"])
+            counted.clear()
 
+        size = 0
         for batch in batches:
-            found: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                found.setdefault(lang, []).append(ngrams(text))
-            for lang, parts in found.items():
-                codes, counts = np.unique(np.concatenate(parts), return_counts=True)
-                before = held.get(lang, (np.empty(0, np.int64), np.empty(0, np.int64)))
-                codes, where = np.unique(np.concatenate((before[0], codes)), return_inverse=True)
-                total = np.zeros(len(codes), np.int64)
-                np.add.at(total, where, np.concatenate((before[1], counts)))
-                held[lang] = codes, total
-            if sum(len(codes) for codes, _ in held.values()) > _HELD:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                codes = ngrams(text.as_py())
+                waiting.setdefault(lang, []).append(codes)
+                size += len(codes)
+                if size > _HELD:
+                    count()
+                    size = 0
+            if sum(len(codes) for codes, _ in counted.values()) > _HELD:
                 yield from rows()
-                held.clear()
+        count()
         yield from rows()
 
+    short_text_batches(docs.sparkSession)
     rows = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     return rows.mapInArrow(run, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
@@ -137,4 +152,5 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
             arrays = [pa.array([lang for lang, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], names=["doc_id", "lang_pred", "score"])
 
+    short_text_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")

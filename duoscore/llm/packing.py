@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duoscore.llm.storage import stored
+from duoscore.llm.storage import short_text_batches, stored
 from duoscore.llm.tokens import encoder
 
 #: Rounded sizes of large lengths.
@@ -34,7 +34,7 @@ SIZE_GROUPS = 512
 #: Lengths up to this share of a sequence are small.
 SMALL_SHARE = 8
 #: Parts in which the pieces of one length are numbered.
-PARTS = 256
+PARTS = 64
 
 
 class Placement(NamedTuple):
@@ -183,6 +183,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    short_text_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long"
     )

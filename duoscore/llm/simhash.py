@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duoscore.llm.storage import short_text_batches
 from duoscore.operators.graph import connected_components
 from duoscore.sources.paths import shared_scratch_root
 
@@ -63,6 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                 [batch["doc_id"], pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"]
             )
 
+    short_text_batches(docs.sparkSession)
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         run, "doc_id long, fingerprint long"
     )

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duoscore.sources.paths import fresh_dir
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_text_batches(spark: SparkSession) -> None:
+    """Lets Python workers take 500 rows at a time where the session has Spark's 10,000.
+
+    A row holds a whole text here, so the usual number would fill a worker's memory.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "500")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet to a new shared folder and read back.
 

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from duoscore.llm.storage import stored
+from duoscore.llm.storage import short_text_batches, stored
 
 #: Starts handled at once; keeps the arrays in the processor's cache.
 BLOCK = 1 << 16
@@ -251,6 +251,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     text counts as empty, and texts under ``min_bytes`` bytes stay whole. An empty
     table gives an empty result. Cuts are at bytes and can split a character.
     """
+    short_text_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     spans = repeated_starts(texts, min_bytes).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last")).alias("spans")

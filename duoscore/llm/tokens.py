@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered per process.
-HELD_WORDS = 600_000
+HELD_WORDS = 300_000
 #: A character whose token ends each word when many are encoded at once.
 _MARK = "\x00"
 _SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
