@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duoscore.llm import exact_dedup, language_id, packing, simhash, suffix_dedup, token_files
+from duoscore.llm import (
+    byte_bpe,
+    embedding_pairs,
+    exact_dedup,
+    language_id,
+    packing,
+    simhash,
+    suffix_dedup,
+    token_files,
+    warc_zip,
+)
 from duoscore.sources.paths import fresh_dir
 
 
@@ -25,6 +35,11 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicates among all embeddings of one label."""
+    return embedding_pairs.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.93)
+
+
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as read back from the token files written for the table."""
     target = fresh_dir(spark, "tokens")
@@ -48,6 +63,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, folder), shingle_words=3, max_bits=3)
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded as byte-level tokens and decoded again."""
+    return byte_bpe.round_trip(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, with profiles learned from four fifths of them."""
     docs = documents(spark, folder)
@@ -55,6 +75,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the WARC packages written for the table."""
+    target = fresh_dir(spark, "warc")
+    packages = warc_zip.write_packages(spark.read.parquet(f"{folder}/pages.parquet"), target, min_revisit_bytes=0)
+    return warc_zip.read_packages(packages, target)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and which one stays."""
     return exact_dedup.duplicate_groups(documents(spark, folder))
