@@ -139,6 +139,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
         "label", "size", "slice", "node", "copies", "embedding",
         F.least("slice", "with").alias("low"), F.greatest("slice", "with").alias("high"),
     )
+    # Dealt out by the pair of slices: by label alone, one label would be one task.
+    met = met.repartition("label", "size", "low", "high")
     links = stored(
         met.groupBy("label", "size", "low", "high").applyInPandas(
             lambda rows: _compare(rows, cosine), "node long, linked long, links long"
