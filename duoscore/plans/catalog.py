@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duoscore.plans import (
     breakdowns,
     estimates,
+    franchises,
     jobs,
     networks,
     prediction,
@@ -28,15 +29,15 @@ from duoscore.sources.csv_records import typed_records
 from duoscore.sources.listings import (
     FEED_TABLE,
     LISTINGS_TABLE,
+    SERIES_TABLE,
     csv_records,
     feed,
     listings,
-    load,
     read_parquet,
     table_path,
 )
 from duoscore.sources.paths import fresh_dir
-from duoscore.sources.results import read_result, read_table, write_result
+from duoscore.sources.results import check_format, read_result, read_table, write_result
 
 
 def _over_listings(fn):
@@ -94,6 +95,13 @@ release_month_seasonality = _over_listings(profiles_extra.release_month_seasonal
 publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
 rating_gap_by_year = _over_listings(profiles_extra.rating_gap_by_year)
 
+
+def franchise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Franchises over the listing table and the series pages together."""
+    series = read_parquet(spark, table_path(data_dir, SERIES_TABLE), LISTING_SCHEMA)
+    return franchises.franchise_scores(listings(spark, data_dir).unionByName(series))
+
+
 # Chart data.
 series_critic_score = _over_listings(reports.series_critic_score)
 series_user_score = _over_listings(reports.series_user_score)
@@ -117,8 +125,11 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The listing table loaded in ``fmt`` ('parquet' or 'csv'); other names are rejected."""
-    return load(spark, table_path(data_dir, LISTINGS_TABLE), fmt)
+    """The listings in ``fmt``: the listing table for 'parquet', the typed CSV exports for 'csv'.
+
+    Other names are rejected before anything is read.
+    """
+    return csv_scan(spark, data_dir) if check_format(fmt) == "csv" else parquet_scan(spark, data_dir)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Catalogue-scale summaries: approximate medians and distinct counts, a fitted line, correlations.
 
 The approximate results use Spark's mergeable sketches (quantile summaries and
-HyperLogLog++), which aggregate map-side in fixed memory per group however large
+HyperLogLog), which aggregate map-side in fixed memory per group however large
 the group is.
 """
 
@@ -17,8 +17,8 @@ from duoscore.plans.study import MIN_GENRE_GAMES, fully_scored
 
 # Quantile sketch accuracy: the rank error is at most 1/accuracy of the group size.
 MEDIAN_ACCURACY = 1000
-# HyperLogLog++ relative standard deviation for distinct-title estimates.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's slots: exact for small groups, under 2% off for large ones.
+DISTINCT_LG_SLOTS = 14
 
 
 def approx_median_scores_per_year(listings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
@@ -52,12 +52,12 @@ def approx_median_scores_per_year(listings: DataFrame, accuracy: int = MEDIAN_AC
     )
 
 
-def approx_distinct_titles_per_genre(listings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_titles_per_genre(listings: DataFrame, lg_slots: int = DISTINCT_LG_SLOTS) -> DataFrame:
     """Per genre token: exact listing-token pair count and an estimate of distinct titles."""
     pairs = explode_tokens(listings, "genres", "genre", keep=["genres", "name"])
     out = pairs.groupBy("genre").agg(
         F.count(F.lit(1)).alias("num_pairs"),
-        F.approx_count_distinct("name", rsd).alias("approx_titles"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_slots)).alias("approx_titles"),
     )
     return rank_by(out, "approx_titles", "genre")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,9 @@ COUNT_FEATURES = [
     "negative_user_reviews_count",
 ]
 USER_SCORE_RANGE = (0.0, 10.0)
-# The most frequent genre tokens used as features. It keeps the feature count well
-# under the 4096 that the normal-equation solver takes; with more, Spark's "auto"
-# solver switches to iterative L-BFGS.
-GENRE_VOCABULARY = 2000
+# Platform, age rating and genre tokens are hashed into this many features, so the
+# model has one size whatever values occur, and every token counts.
+HASHED_FEATURES = 1024
 
 
 def score_features(listings: DataFrame) -> DataFrame:
@@ -50,7 +49,9 @@ def score_features(listings: DataFrame) -> DataFrame:
         cols.append(F.col(c).isNull().cast("double").alias(f"f_no_{c}"))
     share = F.try_divide(
         F.col("positive_user_reviews_count").cast("double"),
-        F.col("positive_user_reviews_count") + F.col("mixed_user_reviews_count") + F.col("negative_user_reviews_count"),
+        F.col("positive_user_reviews_count").cast("bigint")
+        + F.col("mixed_user_reviews_count")
+        + F.col("negative_user_reviews_count"),
     )
     cols.append(F.coalesce(share, F.lit(0.5)).alias("f_user_positive_share"))
     return listings.select(
@@ -58,10 +59,14 @@ def score_features(listings: DataFrame) -> DataFrame:
         "name",
         "platform",
         "user_score",
-        # Categories are prefixed so that an empty value still has a usable name.
-        F.coalesce(F.concat(F.lit("v:"), "platform"), F.lit("none")).alias("c_platform"),
-        F.coalesce(F.concat(F.lit("v:"), "rating"), F.lit("none")).alias("c_rating"),
-        F.coalesce(F.transform(split_tokens("genres"), lambda t: F.concat(F.lit("g:"), t)), F.array()).alias("c_genres"),
+        # Prefixed, so that equal texts of different kinds stay apart.
+        F.concat(
+            F.array(
+                F.coalesce(F.concat(F.lit("platform:"), "platform"), F.lit("no platform")),
+                F.coalesce(F.concat(F.lit("rating:"), "rating"), F.lit("no rating")),
+            ),
+            F.coalesce(F.transform(split_tokens("genres"), lambda t: F.concat(F.lit("genre:"), t)), F.array()),
+        ).alias("categories"),
         *cols,
     )
 
@@ -69,14 +74,10 @@ def score_features(listings: DataFrame) -> DataFrame:
 def _estimator(numeric: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["c_platform", "c_rating"], outputCols=["i_platform", "i_rating"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["i_platform", "i_rating"], outputCols=["v_platform", "v_rating"], handleInvalid="keep"),
-            CountVectorizer(
-                inputCol="c_genres", outputCol="v_genres", minDF=2.0, binary=True, vocabSize=GENRE_VOCABULARY
-            ),
-            VectorAssembler(inputCols=[*numeric, "v_platform", "v_rating", "v_genres"], outputCol="features"),
+            HashingTF(inputCol="categories", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True),
+            VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
             LinearRegression(
-                featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.0, solver="auto"
+                featuresCol="features", labelCol="user_score", regParam=0.01, elasticNetParam=0.0, solver="normal"
             ),
         ]
     )

@@ -59,26 +59,30 @@ def listing_column_profile(listings: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("v")) for f in fields])
         ).alias("cell")
     ).select("cell.column_name", "cell.v")
-    per_value = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("v")
-    padded = v.startswith(" ") | v.endswith(" ")
+    # Long texts travel as their SHA-256, which is longer than any text that stays as it is.
+    short = F.when(F.length(v) > 32, F.sha2(v, 256)).otherwise(v)
+    per_value = (
+        cells.select("column_name", short.alias("v"), (v.startswith(" ") | v.endswith(" ")).alias("padded"))
+        .groupBy("column_name", "v", "padded")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     counts = per_value.groupBy("column_name").agg(
         # Every column has exactly one cell per row, so its cell count is the row count.
         F.sum("n").alias("total_rows"),
         F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
         F.sum(F.when(v == "", F.col("n"))).alias("empty_count"),
-        F.sum(F.when(padded, F.col("n"))).alias("padded_count"),
+        F.sum(F.when(F.col("padded"), F.col("n"))).alias("padded_count"),
         F.count(v).alias("distinct_count"),
     )
-    # The 19 schema columns, in order: a fixed 19-row table joined by broadcast.
+    # The 19 schema columns, in order, so that an empty table has its rows too.
     columns = listings.sparkSession.createDataFrame(
         [(f.name, i, isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
         "column_name string, position int, is_string boolean",
     )
     zero = F.lit(0).cast("bigint")
     return (
-        F.broadcast(columns)
-        .join(counts, on="column_name", how="left")
+        columns.join(F.broadcast(counts), on="column_name", how="left")
         .select(
             "column_name",
             F.coalesce(F.col("total_rows").cast("bigint"), zero).alias("total_rows"),

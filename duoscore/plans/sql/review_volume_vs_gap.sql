@@ -7,4 +7,4 @@ FROM (SELECT unnest(string_split(genres, ',')) AS genre,
       WHERE metascore IS NOT NULL AND user_score IS NOT NULL AND NOT isnan(user_score)
         AND user_reviews_count IS NOT NULL AND genres IS NOT NULL)
 GROUP BY genre HAVING count(*) >= 20
-ORDER BY round(correlation, 9) DESC NULLS LAST, genre ASC NULLS LAST
+ORDER BY correlation DESC NULLS LAST, genre ASC NULLS LAST

@@ -11,6 +11,7 @@ from duoscore.schema import CSV_RECORDS_SCHEMA, FEED_SCHEMA, LISTING_SCHEMA
 LISTINGS_TABLE = "game_listings.parquet"
 CSV_RECORDS_TABLE = "listing_csv_records.parquet"
 FEED_TABLE = "listing_rescrapes.parquet"
+SERIES_TABLE = "series_listings.parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:

@@ -34,11 +34,11 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", num_files: int
 
     The count is observed while the rows are written, so it costs no second pass.
     An existing ``path`` is an error and is left unchanged. Row order is kept
-    across part files (part names follow the sort).
+    across part files (part names follow the sort), unless ``num_files`` deals the rows out anew.
     """
     check_format(fmt)
     if num_files is not None:
-        df = df.coalesce(num_files)
+        df = df.repartition(num_files)  # after the work above it, which stays parallel
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("errorifexists")

@@ -150,3 +150,20 @@ def test_prediction_covers_every_listing_without_user_score(spark, sf001):
     assert out.count() == data.where("user_score IS NULL").count()
     lo, hi = out.selectExpr("min(predicted_user_score)", "max(predicted_user_score)").first()
     assert 0.0 <= lo <= hi <= 10.0
+
+
+def test_distinct_titles_are_close_in_small_and_large_groups(spark):
+    small = [(f"s{g}-{i}", f"title {g}-{i}", f"g{g}") for g in range(300) for i in range(g % 40 + 1)]
+    large = [(f"l{i}", f"title {i}", "large") for i in range(60_000)]
+    table = listing_rows(spark, ["link", "name", "genres"], small + large)
+    for r in estimates.approx_distinct_titles_per_genre(table).collect():
+        assert abs(r.approx_titles - r.num_pairs) <= 0.05 * r.num_pairs, r
+
+
+def test_the_model_has_one_width_whatever_genres_occur(spark):
+    widths = []
+    for genres in (5, 5000):
+        rows = [(f"{i}", f"t{i}", f"genre {i % genres},other {i}", 50 + i % 40, i % 10 / 1.0) for i in range(6000)]
+        table = listing_rows(spark, ["link", "name", "genres", "metascore", "user_score"], rows)
+        widths.append(prediction.fit_user_score_model(table).stages[-1].numFeatures)
+    assert widths[0] == widths[1] > prediction.HASHED_FEATURES

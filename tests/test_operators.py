@@ -13,6 +13,8 @@ from duoscore.functions.tokens import explode_tokens
 from duoscore.operators.dedup import distinct_with_counts, first_per_key, last_per_key
 from duoscore.operators.ranking import rank_by, top_k
 from duoscore.operators.sentiment import polarization
+from duoscore.plans.franchises import franchise_scores
+from duoscore.plans.study import polarizing_games
 from duoscore.sources.csv_records import split_record
 from fixtures import listing_rows
 
@@ -54,11 +56,28 @@ def test_polarization_drops_null_totals_and_respects_threshold(spark):
     assert got == {"A": (12, 11 / 12), "C": (0, None)}
 
 
-def test_rankings_break_near_ties_on_the_key(spark):
-    third = 1 / 3
-    df = spark.createDataFrame([("b", third), ("a", 1 - 2 * third), ("c", None), ("d", float("nan"))], "k string, m double")
-    assert [r.k for r in rank_by(df, "m", "k").collect()] == ["d", "a", "b", "c"]
-    assert [r.k for r in top_k(df, "k", "m", 2).collect()] == ["d", "a"]
+def test_rankings_sort_on_the_exact_metric(spark):
+    rows = [("b", 0.5), ("a", 0.5), ("e", 0.5 + 1e-12), ("c", None), ("d", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, m double")
+    assert [r.k for r in rank_by(df, "m", "k").collect()] == ["d", "e", "a", "b", "c"]
+    assert [r.k for r in top_k(df, "k", "m", 2).collect()] == ["d", "e"]
+
+
+def test_polarization_ranks_titles_with_millions_of_reviews(spark):
+    rows = [(f"{i}", f"{i}", 2_000_000_000 - i, 0, 1_000_000 + i) for i in range(40)]
+    columns = ["link", "name", "positive_user_reviews_count", "negative_user_reviews_count", "mixed_user_reviews_count"]
+    ranked = polarizing_games(listing_rows(spark, columns, rows))
+    assert [r.game for r in ranked.collect()] == [f"{i}" for i in range(40)]
+
+
+def test_franchises_group_titles_before_the_first_marker(spark):
+    names = ["X", "X: Origins", "X Part II", "X, Part II", "X Part II: Origins", "X 2", "X Party", "x: a", " X: a", None, "Y,", "Y,, Part 1"]
+    rows = [(f"{i}", n, 50 + i, float(i)) for i, n in enumerate(names)] + [("n", "X 2: a", 1, float("nan"))]
+    found = {r.franchise: tuple(r)[1:] for r in franchise_scores(listing_rows(spark, ["link", "name", "metascore", "user_score"], rows)).collect()}
+    assert found.pop("X") == (5, 52.0, 2.0, 4, 4.0)
+    assert math.isnan(found["X 2"][2]) and math.isnan(found["X 2"][4])
+    assert found.pop("X 2")[:2] == (2, 28.0)
+    assert found == {n: (1, 50.0 + i, float(i), 0, 0.0) for i, n in [(6, "X Party"), (7, "x"), (8, " X")]} | {"Y,": (2, 60.5, 10.5, 1, 1.0)}
 
 
 field = st.text(alphabet=st.sampled_from(list('ab ,"\n\r;é')), max_size=8)
