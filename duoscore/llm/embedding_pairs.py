@@ -40,18 +40,19 @@ class Node(NamedTuple):
     children: list[Node]
 
 
-def cover_tree(vectors: np.ndarray, members: np.ndarray, reach: float, smallest: float) -> Node:
+def cover_tree(vectors: np.ndarray, members: np.ndarray, radius: float, reach: float, smallest: float) -> Node:
     """The tree over ``members``, whose first is the centre; children lie within half of ``reach``."""
-    distance = np.linalg.norm(vectors[members] - vectors[members[0]], axis=1)
     children = []
     if len(members) > 1 and reach > smallest:
-        rest = members
-        while len(rest):
-            near = np.linalg.norm(vectors[rest] - vectors[rest[0]], axis=1) <= reach / 2
-            near[0] = True
-            children.append(cover_tree(vectors, rest[near], reach / 2, smallest))
-            rest = rest[~near]
-    return Node(int(members[0]), float(distance.max()), members, children)
+        inside, left = vectors[members], np.ones(len(members), bool)
+        for centre in range(len(members)):
+            if left[centre]:
+                distance = np.sqrt(np.maximum(2 - 2 * (inside @ inside[centre]), 0))
+                near = left & (distance <= reach / 2)
+                near[centre] = True
+                left &= ~near
+                children.append(cover_tree(vectors, members[near], float(distance[near].max()), reach / 2, smallest))
+    return Node(int(members[0]), radius, members, children)
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -59,7 +60,8 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[n
     if not len(a) or not len(b):
         return
     limit = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
-    pairs = [tuple(cover_tree(x, np.arange(len(x)), 2.0, limit / 4) for x in (a, b))]
+    tree = cover_tree(a, np.arange(len(a)), 2.0, 2.0, limit / 4)
+    pairs = [(tree, tree if b is a else cover_tree(b, np.arange(len(b)), 2.0, 2.0, limit / 4))]
     while pairs:
         one, other = pairs.pop()
         if not one.children and not other.children:
@@ -97,7 +99,8 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     within = rows["low"].iloc[0] == rows["high"].iloc[0]
     copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
     src, dst = [np.empty(0, int)], [np.empty(0, int)]
-    for i, j in close_pairs(vectors[here[0]], vectors[here[1]], cosine):
+    one = vectors[here[0]]
+    for i, j in close_pairs(one, one if within else vectors[here[1]], cosine):
         i, j = here[0][i], here[1][j]
         if within:
             i, j = i[i != j], j[i != j]
