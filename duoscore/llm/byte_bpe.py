@@ -29,7 +29,7 @@ from duoscore.llm.storage import short_text_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and words remembered per process.
 HELD_STATES = 100_000
-HELD_WORDS = 300_000
+HELD_WORDS = 900_000
 #: Ids decoded at once.
 DECODED_IDS = 1 << 16
 _SINGLE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
