@@ -23,7 +23,6 @@ The last runs hold one start, whose string has the full ``min_bytes``. Ranks are
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
