@@ -43,6 +43,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 #: Finished tokens that are not certain yet, and the bytes read since.
 Hypothesis = tuple[tuple[int, ...], bytes]
+Merges = list[tuple[int, bytes, bytes]]
+#: Above all ranks: the rank of a pair that is no token.
+NEVER = 1 << 32
 
 
 class Transducer:
@@ -53,27 +56,55 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:n]: ranks.get(token[:n]) for token in ranks for n in range(1, len(token) + 1)}
         self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.built: dict[int | None, Merges | None] = {}
         # States are numbered as they are first met; once HELD_STATES are, others are worked out each time.
         self.states: list[tuple[Hypothesis, ...]] = [(((), b""),)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def merged(self, word: bytes) -> list[int]:
-        """The definition: join the pair of lowest rank, leftmost first, until none is left."""
+    def merges(self, token: int) -> Merges | None:
+        """How merging builds a token from its bytes: joins the pair of lowest rank, leftmost first, until none is left.
+
+        Each entry holds the rank of the next pair and the first and last part before
+        it is joined; ``None`` if something else than the token is left.
+        """
+        word, entries = self.tokens[token], []
         parts = [word[i : i + 1] for i in range(len(word))]
         while len(parts) > 1:
-            ranked = [self.ranks.get(a + b, len(self.ranks) + 256) for a, b in zip(parts, parts[1:])]
+            ranked = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
             lowest = min(ranked)
-            if lowest not in self.tokens:
-                break
+            if lowest == NEVER:
+                return None
+            entries.append((lowest, parts[0], parts[-1]))
             at = ranked.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return [*entries, (NEVER, word, word)]
 
     def fits(self, before: int | None, token: int) -> bool:
-        """Whether ``token`` can follow ``before``; at the start, whether merging makes it at all."""
-        joined = (b"" if before is None else self.tokens[before]) + self.tokens[token]
-        known = self.merged(joined) == [t for t in (before, token) if t is not None]
+        """Whether ``token`` can follow ``before``; at the start, whether merging makes it at all.
+
+        Both tokens are built side by side. They fit unless the parts that meet between
+        them are ever the next pair to join.
+        """
+        for one in (before, token):
+            if one is not None and one not in self.built:
+                self.built[one] = self.merges(one)
+        left, right = self.built.get(before), self.built[token]
+        known = right is not None
+        if known and left is not None:
+            i = j = 0
+            while True:
+                (left_rank, _, a), (right_rank, b, _) = left[i], right[j]
+                between = self.ranks.get(a + b, NEVER)
+                if between < left_rank and between <= right_rank and between != NEVER:
+                    known = False
+                    break
+                if left_rank == right_rank == NEVER:
+                    break
+                if left_rank <= right_rank:
+                    i += 1
+                else:
+                    j += 1
         self.pairs[before, token] = known
         return known
 
@@ -97,13 +128,16 @@ class Transducer:
         if longest < 2:
             return tuple(after), ()
         # All but the last common token is certain; the last one decides what may follow.
-        first = after[0][0]
-        common = min(len(tokens) for tokens, _ in after)
-        while common and any(tokens[:common] != first[:common] for tokens, _ in after):
-            common -= 1
+        # What the first and the last hypothesis in sorted order share, all share.
+        first, last = min(after)[0], max(after)[0]
+        common = 0
+        for a, b in zip(first, last):
+            if a != b:
+                break
+            common += 1
         if common < 2:
             return tuple(after), ()
-        return tuple((tokens[common - 1 :], read) for tokens, read in after), first[: common - 1]
+        return tuple([(tokens[common - 1 :], read) for tokens, read in after]), first[: common - 1]
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of one word; a word that is a token is that token."""
