@@ -8,18 +8,12 @@ already seen): a link's current snapshot is always its event with the greatest
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from duoscore.functions.measures import utc_hour_start
 from duoscore.operators.dedup import last_per_key
@@ -35,10 +29,6 @@ from duoscore.streaming.sinks import (
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
-# The per-link state function runs in Python workers; shipping this module's
-# functions by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of Parquet files arriving in ``landing``."""
@@ -70,12 +60,11 @@ def _start(
     checkpoint: str,
     trigger: dict | None,
     state_partitions: int | None,
-    prepare=None,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(idempotent_batch_writer(table, prepare))
+        .foreachBatch(idempotent_batch_writer(table))
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     with _state_partitions(df.sparkSession, state_partitions):
@@ -129,184 +118,30 @@ def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- yearly results
 
-# What one snapshot adds to its release year; a replaced snapshot is retracted
-# with the same row negated.
-CONTRIBUTION_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("meta_sum", T.LongType()),
-        T.StructField("meta_n", T.LongType()),
-        T.StructField("user_sum", T.DoubleType()),
-        T.StructField("user_n", T.LongType()),
-        T.StructField("user_nan", T.LongType()),
-        T.StructField("user_reviews_sum", T.LongType()),
-        T.StructField("user_reviews_n", T.LongType()),
-        T.StructField("critic_reviews_sum", T.LongType()),
-        T.StructField("critic_reviews_n", T.LongType()),
-    ]
-)
-MEASURES = [f.name for f in CONTRIBUTION_SCHEMA.fields if f.name != "year"]
-
-# The snapshot a link currently contributes, kept in the state store.
-SNAPSHOT_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("scrape_id", T.LongType()),
-        T.StructField("has_year", T.BooleanType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("has_meta", T.BooleanType()),
-        T.StructField("meta", T.LongType()),
-        T.StructField("has_user", T.BooleanType()),
-        T.StructField("user", T.DoubleType()),
-        T.StructField("user_nan", T.BooleanType()),
-        T.StructField("has_ur", T.BooleanType()),
-        T.StructField("ur", T.LongType()),
-        T.StructField("has_cr", T.BooleanType()),
-        T.StructField("cr", T.LongType()),
-    ]
-)
-_STATE_FIELDS = [f.name for f in SNAPSHOT_STATE_SCHEMA.fields]
-_PY_TYPES = {
-    f.name: {T.LongType: int, T.IntegerType: int, T.DoubleType: float, T.BooleanType: bool}[type(f.dataType)]
-    for f in SNAPSHOT_STATE_SCHEMA.fields
-}
-_CONTRIBUTION_FIELDS = [f.name for f in CONTRIBUTION_SCHEMA.fields]
-
-
-def _snapshot_inputs(events: DataFrame) -> DataFrame:
-    """Per event, the values a snapshot contributes, with explicit presence flags.
-
-    The flags are computed in Spark because pandas cannot tell a NULL double
-    from NaN, nor keep NULL integers as integers.
-    """
-    year = F.year("release_date")
-    return events.select(
-        "link",
-        F.unix_micros("scraped_at").alias("ts_us"),
-        "scrape_id",
-        year.isNotNull().alias("has_year"),
-        F.coalesce(year, F.lit(0)).alias("year"),
-        F.col("metascore").isNotNull().alias("has_meta"),
-        F.coalesce(F.col("metascore").cast("bigint"), F.lit(0)).alias("meta"),
-        F.col("user_score").isNotNull().alias("has_user"),
-        F.coalesce("user_score", F.lit(0.0)).alias("user"),
-        F.coalesce(F.isnan("user_score"), F.lit(False)).alias("user_nan"),
-        F.col("user_reviews_count").isNotNull().alias("has_ur"),
-        F.coalesce(F.col("user_reviews_count").cast("bigint"), F.lit(0)).alias("ur"),
-        F.col("critic_reviews_count").isNotNull().alias("has_cr"),
-        F.coalesce(F.col("critic_reviews_count").cast("bigint"), F.lit(0)).alias("cr"),
-    )
-
-
-def _contribution(s: dict, sign: int) -> dict | None:
-    if not s["has_year"]:
-        return None
-    numeric_user = s["has_user"] and not s["user_nan"]
-    return {
-        "year": int(s["year"]),
-        "rows": sign,
-        "meta_sum": sign * int(s["meta"]) if s["has_meta"] else 0,
-        "meta_n": sign * int(bool(s["has_meta"])),
-        "user_sum": sign * float(s["user"]) if numeric_user else 0.0,
-        "user_n": sign * int(bool(s["has_user"])),
-        "user_nan": sign * int(bool(s["user_nan"])),
-        "user_reviews_sum": sign * int(s["ur"]) if s["has_ur"] else 0,
-        "user_reviews_n": sign * int(bool(s["has_ur"])),
-        "critic_reviews_sum": sign * int(s["cr"]) if s["has_cr"] else 0,
-        "critic_reviews_n": sign * int(bool(s["has_cr"])),
-    }
-
-
-def _replace_snapshot(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one link: if the batch holds a newer event, retract the old snapshot and add the new one."""
-    newest = None
-    for pdf in batches:
-        ts = pdf["ts_us"].to_numpy()
-        ids = pdf["scrape_id"].to_numpy()
-        i = int(np.lexsort((ids, ts))[-1])
-        if newest is None or (ts[i], ids[i]) > (newest["ts_us"], newest["scrape_id"]):
-            newest = {f: pdf[f].iat[i] for f in _STATE_FIELDS}
-    if newest is None:
-        return
-    old = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    new = {f: _PY_TYPES[f](newest[f]) for f in _STATE_FIELDS}
-    if old is not None and (new["ts_us"], new["scrape_id"]) <= (old["ts_us"], old["scrape_id"]):
-        return
-    state.update(tuple(new[f] for f in _STATE_FIELDS))
-    rows = [r for r in (_contribution(old, -1) if old else None, _contribution(new, 1)) if r is not None]
-    if rows:
-        yield pd.DataFrame(rows, columns=_CONTRIBUTION_FIELDS)
-
+#: What the yearly results need of a snapshot.
+YEARLY_COLUMNS = ["release_date", "metascore", "user_score", "user_reviews_count", "critic_reviews_count"]
+YEARLY_SCHEMA = T.StructType([FEED_SCHEMA[c] for c in ["link", "scrape_id", "scraped_at", *YEARLY_COLUMNS]])
 
-def snapshot_contributions(events: DataFrame) -> DataFrame:
-    """Signed per-year contributions of snapshot changes (a stream in append mode).
 
-    The state store keeps each link's current snapshot; a newer event emits the
-    old snapshot negated and the new one, an older or redelivered one emits nothing.
-    """
-    return (
-        _snapshot_inputs(events)
-        .groupBy("link")
-        .applyInPandasWithState(
-            _replace_snapshot,
-            CONTRIBUTION_SCHEMA,
-            SNAPSHOT_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def _per_year(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("year").agg(*[F.sum(m).alias(m) for m in MEASURES])
-
-
-def start_yearly_totals(
+def start_yearly_snapshots(
     events: DataFrame,
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-year totals over the current snapshot of every link.
+    """Keep the newest snapshot of every link, with only the columns of the yearly results.
 
-    Each micro-batch's contributions are summed per year before they are written,
-    so a batch adds at most one row per year to ``table``.
+    A newer snapshot takes the place of the old one, so a link whose release year or
+    scores change counts once, with its current values, and no sum is ever corrected.
     """
-    return _start(snapshot_contributions(events), "append", table, checkpoint, trigger, state_partitions, _per_year)
-
-
-def read_yearly_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Per-year totals summed over all written batches; years without current snapshots drop out."""
-    return (
-        read_stream_table(spark, table, CONTRIBUTION_SCHEMA)
-        .groupBy("year")
-        .agg(*[F.sum(m).alias(m) for m in MEASURES])
-        .where(F.col("rows") > 0)
-    )
-
-
-def scores_over_time_from_totals(totals: DataFrame) -> DataFrame:
-    """year, avg_metascore, avg_user_score from yearly totals (NaN when a NaN user score is current)."""
-    avg_meta = F.when(F.col("meta_n") > 0, F.col("meta_sum") / F.col("meta_n"))
-    avg_user = F.when(F.col("user_nan") > 0, F.lit(float("nan"))).when(
-        F.col("user_n") > 0, F.col("user_sum") / F.col("user_n")
-    )
-    return totals.select(
-        F.col("year").cast("int").alias("year"),
-        avg_meta.cast("double").alias("avg_metascore"),
-        avg_user.cast("double").alias("avg_user_score"),
-    ).orderBy("year")
+    narrow = latest_snapshots(events, YEARLY_COLUMNS)
+    return _start(narrow, "update", table, checkpoint, trigger, state_partitions)
 
 
-def reviews_per_year_from_totals(totals: DataFrame) -> DataFrame:
-    """year, user_reviews, critic_reviews from yearly totals (NULL when no count is present)."""
-    return totals.select(
-        F.col("year").cast("int").alias("year"),
-        F.when(F.col("user_reviews_n") > 0, F.col("user_reviews_sum")).cast("bigint").alias("user_reviews"),
-        F.when(F.col("critic_reviews_n") > 0, F.col("critic_reviews_sum")).cast("bigint").alias("critic_reviews"),
-    ).orderBy("year")
+def read_yearly_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """The current snapshots, as input for ``study.scores_over_time`` and ``study.reviews_per_year``."""
+    return latest_snapshots(read_stream_table(spark, table, YEARLY_SCHEMA), YEARLY_COLUMNS)
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -377,15 +212,9 @@ def compact_latest_snapshots(spark: SparkSession, table: str) -> int | None:
     )
 
 
-def compact_yearly_totals(spark: SparkSession, table: str) -> int | None:
-    """Write the summed yearly totals as one compaction; returns the batch id it covers."""
-    return _compact(
-        spark,
-        table,
-        CONTRIBUTION_SCHEMA,
-        # Years whose snapshots were all replaced hold only retracted sums: drop them.
-        lambda rows: rows.groupBy("year").agg(*[F.sum(m).alias(m) for m in MEASURES]).where(F.col("rows") != 0),
-    )
+def compact_yearly_snapshots(spark: SparkSession, table: str) -> int | None:
+    """Write the current narrow snapshot of every link as one compaction; returns the batch id it covers."""
+    return _compact(spark, table, YEARLY_SCHEMA, lambda rows: latest_snapshots(rows, YEARLY_COLUMNS))
 
 
 def compact_hourly_counts(spark: SparkSession, table: str) -> int | None:

@@ -9,8 +9,6 @@ Nothing is ever deleted: a compaction only adds a folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,7 @@ def compacted_folder(table: str, upto: int) -> str:
     return f"{table.rstrip('/')}/{COMPACTED}/upto={upto}"
 
 
-def idempotent_batch_writer(table: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def idempotent_batch_writer(table: str):
     """A ``foreachBatch`` function writing each micro-batch as Parquet under ``batches/batch_id=<n>``.
 
     A batch whose folder was already committed (it holds ``_SUCCESS``) is skipped:
@@ -43,8 +41,7 @@ def idempotent_batch_writer(table: str, prepare: Callable[[DataFrame], DataFrame
         spark = batch.sparkSession
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
-        out = prepare(batch) if prepare is not None else batch
-        out.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
 
     return write
 

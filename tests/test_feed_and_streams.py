@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from duoscore.operators.merge import upsert_latest
 from duoscore.plans import feed as feed_plans
+from duoscore.plans.study import reviews_per_year, scores_over_time
 from duoscore.schema import LISTING_COLUMNS
 from duoscore.sources.paths import fresh_dir
 from duoscore.streaming import feed_streams as fs
@@ -95,7 +96,7 @@ def landed(spark):
     "start,read",
     [
         (fs.start_latest_snapshots, fs.read_latest_snapshots),
-        (fs.start_yearly_totals, fs.read_yearly_totals),
+        (fs.start_yearly_snapshots, fs.read_yearly_snapshots),
         (fs.start_hourly_counts, fs.read_hourly_counts),
     ],
 )
@@ -133,13 +134,13 @@ def test_yearly_stream_retracts_replaced_snapshots(spark):
     landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
     for rows in (FILE_1, FILE_2, FILE_3):
         _land(spark, landing, rows)
-    _run_to_end(fs.start_yearly_totals, spark, landing, table, ckpt)
-    totals = fs.read_yearly_totals(spark, table)
-    scores = {r.year: (r.avg_metascore, r.avg_user_score) for r in fs.scores_over_time_from_totals(totals).collect()}
+    _run_to_end(fs.start_yearly_snapshots, spark, landing, table, ckpt)
+    current_rows = fs.read_yearly_snapshots(spark, table)
+    scores = {r.year: (r.avg_metascore, r.avg_user_score) for r in scores_over_time(current_rows).collect()}
     assert set(scores) == {2020, 2021}  # /a left 2020 for 2021; the late 2019 event never applied
     assert scores[2020] == (90.0, 9.0)
     assert scores[2021][0] == 70.0 and math.isnan(scores[2021][1])
-    reviews = {r.year: (r.user_reviews, r.critic_reviews) for r in fs.reviews_per_year_from_totals(totals).collect()}
+    reviews = {r.year: (r.user_reviews, r.critic_reviews) for r in reviews_per_year(current_rows).collect()}
     assert reviews == {2020: (3, None), 2021: (30, None)}
 
 
@@ -156,7 +157,7 @@ def test_reading_a_stream_table_before_any_batch_is_empty(spark):
     missing = fresh_dir(spark, "never-written")
     assert fs.read_latest_snapshots(spark, missing).count() == 0
     assert fs.read_hourly_counts(spark, missing).count() == 0
-    assert fs.scores_over_time_from_totals(fs.read_yearly_totals(spark, missing)).count() == 0
+    assert scores_over_time(fs.read_yearly_snapshots(spark, missing)).count() == 0
 
 
 def test_previous_event_is_right_when_one_link_spans_partitions(spark):
@@ -201,7 +202,7 @@ def test_state_partitions_apply_to_the_query_only(spark):
     "start,read,compact_fn",
     [
         (fs.start_latest_snapshots, fs.read_latest_snapshots, fs.compact_latest_snapshots),
-        (fs.start_yearly_totals, fs.read_yearly_totals, fs.compact_yearly_totals),
+        (fs.start_yearly_snapshots, fs.read_yearly_snapshots, fs.compact_yearly_snapshots),
         (fs.start_hourly_counts, fs.read_hourly_counts, fs.compact_hourly_counts),
     ],
 )
@@ -248,7 +249,6 @@ event = st.fixed_dictionaries(
 def test_streams_equal_batch_results_on_generated_feeds(spark, events, redeliver):
     """Made-up feeds with late events (random times) and redeliveries, arriving in three files."""
     from compare import normalized
-    from duoscore.plans.study import reviews_per_year, scores_over_time
 
     rows = [
         ev(i, e["hours"], e["link"], release_date=dt.date(e["year"], 3, 1) if e["year"] else None,
@@ -274,12 +274,12 @@ def test_streams_equal_batch_results_on_generated_feeds(spark, events, redeliver
     )
 
     year_table, year_ckpt = fresh_dir(spark, "t"), fresh_dir(spark, "c")
-    _run_to_end(fs.start_yearly_totals, spark, landing, year_table, year_ckpt)
-    totals = fs.read_yearly_totals(spark, year_table)
+    _run_to_end(fs.start_yearly_snapshots, spark, landing, year_table, year_ckpt)
+    current_rows = fs.read_yearly_snapshots(spark, year_table)
     listing_view = current.drop("scrape_id", "scraped_at")
-    assert normalized(map(tuple, fs.scores_over_time_from_totals(totals).collect())) == normalized(
+    assert normalized(map(tuple, scores_over_time(current_rows).collect())) == normalized(
         map(tuple, scores_over_time(listing_view).collect())
     )
-    assert normalized(map(tuple, fs.reviews_per_year_from_totals(totals).collect())) == normalized(
+    assert normalized(map(tuple, reviews_per_year(current_rows).collect())) == normalized(
         map(tuple, reviews_per_year(listing_view).collect())
     )
