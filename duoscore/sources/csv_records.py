@@ -61,31 +61,31 @@ def parsed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(records: DataFrame, schema: T.StructType = LISTING_SCHEMA, provenance: bool = False) -> DataFrame:
-    """The data records typed into ``schema`` by position; extra fields are dropped.
-
-    With ``provenance`` the export_id and record_no of each record come first.
-    """
+def typed_records(records: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
+    """The data records typed into ``schema`` by position; extra fields are dropped."""
     parsed = parsed_records(records)
-    texts = _field_texts(F.col("fields"), schema)
-    keep = ["export_id", "record_no"] if provenance else []
-    return parsed.select(*keep, *typed_columns(texts, schema))
+    return parsed.select(*typed_columns(_field_texts(F.col("fields"), schema), schema))
 
 
-def typing_rejects(records: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
-    """Data records that do not type cleanly: a field count other than the schema's, or a lost value.
+def checked_records(records: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
+    """The typed data records, each after where it came from and how well it typed.
 
-    Columns: export_id, record_no, num_fields and bad_columns (names of columns
-    whose non-empty field became NULL, in schema order; empty if none).
+    The first columns are export_id, record_no, num_fields and bad_columns (names of
+    columns whose non-empty field became NULL, in schema order; empty if none).
     """
     parsed = parsed_records(records)
     texts = _field_texts(F.col("fields"), schema)
-    return (
-        parsed.select(
-            "export_id",
-            "record_no",
-            F.size("fields").cast("int").alias("num_fields"),
-            lost_columns(texts, schema).alias("bad_columns"),
-        )
-        .where((F.col("num_fields") != len(schema.fields)) | (F.size("bad_columns") > 0))
+    return parsed.select(
+        "export_id",
+        "record_no",
+        F.size("fields").cast("int").alias("num_fields"),
+        lost_columns(texts, schema).alias("bad_columns"),
+        *typed_columns(texts, schema),
+    )
+
+
+def typing_rejects(checked: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
+    """Of checked records, those with a field count other than the schema's or a lost value."""
+    return checked.select("export_id", "record_no", "num_fields", "bad_columns").where(
+        (F.col("num_fields") != len(schema.fields)) | (F.size("bad_columns") > 0)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from duoscore.functions.typing import typed_field
 from duoscore.schema import CSV_RECORDS_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
 from duoscore.sources.csv_files import read_csv
-from duoscore.sources.csv_records import split_record, typed_records, typing_rejects
+from duoscore.sources.csv_records import checked_records, split_record, typed_records, typing_rejects
 
 HEADER = ",".join(f"h{i}" for i in range(19))
 
@@ -89,7 +89,7 @@ def test_rejects_name_lost_columns_and_odd_field_counts(spark):
     short = ",".join(["/g/3"] * 5)
     wide = good + ",x,y"
     recs = _records(spark, [good, lossy, short, wide])
-    got = sorted((r.record_no, r.num_fields, list(r.bad_columns)) for r in typing_rejects(recs).collect())
+    got = sorted((r.record_no, r.num_fields, list(r.bad_columns)) for r in typing_rejects(checked_records(recs)).collect())
     assert got == [
         (2, 19, ["release_date", "metascore", "user_score"]),
         (3, 5, []),
