@@ -55,7 +55,10 @@ def run_length(min_bytes: int) -> int:
 
 
 def anchored_runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first start, last start) of each run of starts; none in a shorter text."""
+    """(anchor, first start, last start) of each run of starts; none in a shorter text.
+
+    No two runs of a text have the same anchor.
+    """
     longest = run_length(min_bytes)
     gram = min_bytes - longest + 1
     found = []
@@ -80,7 +83,10 @@ def anchored_runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray,
         found.append((anchor[first] + begin, first + begin, last + begin))
     if not found:
         return (np.empty(0, np.int64),) * 3
-    return tuple(np.concatenate(x) for x in zip(*found))
+    anchor, first, last = (np.concatenate(x) for x in zip(*found))
+    # A run across a block border was found in two parts, which share their anchor.
+    new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+    return anchor[new], first[new], last[np.append(new[1:], True)]
 
 
 def _ranks(text: bytes, shared: list[tuple[int, int]], covered: list[tuple[int, int]]) -> list[np.ndarray]:

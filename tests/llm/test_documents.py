@@ -112,9 +112,7 @@ def test_close_fingerprints_are_connected(spark, max_bits):
     assert all(bits(*r) <= max_bits for r in found) and components(signed, found) == want
 
 
-@pytest.mark.parametrize("size", [1, 10, 17, 50])
-def test_repeated_passages(docs, empty, size):
-    texts = {i: (t or "").encode() for i, t in TEXTS}
+def cut_by_brute_force(texts: dict[int, bytes], size: int) -> set:
     starts = Counter(t[i : i + size] for t in texts.values() for i in range(len(t) - size + 1))
     want = set()
     for i, text in texts.items():
@@ -124,11 +122,31 @@ def test_repeated_passages(docs, empty, size):
                 gone[at : at + size] = b"\1" * size
         spans = sum(g and not before for g, before in zip(gone, b"\0" + gone))
         want.add((i, len(text), sum(gone), spans, bytes(b for b, g in zip(text, gone) if not g)))
+    return want
+
+
+@pytest.mark.parametrize("size", [1, 10, 17, 50])
+def test_repeated_passages(docs, empty, size):
+    want = cut_by_brute_force({i: (t or "").encode() for i, t in TEXTS}, size)
     got = suffix_dedup.remove_repeats(docs, size).collect()
     assert {(*r[:4], bytes(r[4])) for r in got} == want and len(got) == len(want)
     assert suffix_dedup.remove_repeats(empty, size).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 400])
+def test_long_texts_lose_only_what_repeats(spark, size):
+    rnd, block = random.Random(size), suffix_dedup.BLOCK
+    letters = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    passage = letters(3 * size)
+    across = letters(2 * block - size) + passage + letters(block)
+    rows = [(1, letters(4 * block)), (2, across), (3, "." + passage), (4, letters(block + size))]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), size).collect()
+    want = cut_by_brute_force({i: t.encode() for i, t in rows}, size)
+    assert {r[0]: r[2] for r in want} == {1: 0, 2: 3 * size, 3: 3 * size, 4: 0}
+    assert sorted(tuple(r[:4]) for r in got) == sorted(r[:4] for r in want)
+    assert {(r.doc_id, bytes(r.kept)) for r in got} == {(r[0], r[4]) for r in want}
+
+
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     rows = [(1, "xé" + "éñ" * 9 + "1", 40), (2, "yé" + "éñ" * 9 + "2", 40), (3, None, None), (4, "ok", 2)]
     cut = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), 15)
