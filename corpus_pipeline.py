@@ -15,8 +15,14 @@ from duoscore.llm.storage import stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language, by profiles learned from the labelled ones."""
-    languages = language_id.identify(docs, language_id.train(docs))
+    """Documents whose text has a language, by profiles learned from the labelled ones.
+
+    Where no document can teach a profile, all texts with a letter stay.
+    """
+    profiles = language_id.train(docs)
+    if not profiles:
+        return docs.where(language_id.has_letters("text"))
+    languages = language_id.identify(docs, profiles)
     rejected = languages.where(languages.lang_pred == language_id.UNKNOWN).select("doc_id")
     return docs.join(rejected, on="doc_id", how="left_anti").select(docs.columns)
 

@@ -13,9 +13,11 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from duoscore.llm.storage import short_text_batches
 
@@ -49,6 +51,12 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate((points[points != _EDGE], pairs, triples))
 
 
+@F.pandas_udf(BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has a letter, and so n-grams; false for NULL."""
+    return texts.map(lambda t: any(map(str.isalpha, t or ""))).astype(bool)
+
+
 def most_frequent(codes: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` most frequent codes by falling count, ties by code."""
     distinct, counts = np.unique(codes, return_counts=True)
@@ -141,8 +149,8 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     """(doc_id, lang_pred, score), one row per row of ``docs``, from the text alone.
 
     ``lang_pred`` is a language of ``profiles``, ties going to the first by name;
-    ``und`` with score 0 where the text is NULL or has no letter. The whole text
-    counts. An empty table gives an empty result.
+    ``und`` with score 0 where the text is NULL or has no letter, and everywhere if
+    there are no profiles. The whole text counts. An empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

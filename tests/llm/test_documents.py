@@ -165,6 +165,14 @@ def test_language_of_odd_texts(spark, docs, empty):
     assert language_id.train(empty) == {} and {r.lang_pred for r in language_id.identify(labelled, {}).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_texts_with_letters_stay_without_labelled_ones(spark, label):
+    rows = [(1, "the cat", None), (2, "日本語", None), (3, None, "en"), (4, "", None), (5, "12 !", label), (6, "1 é", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stay = corpus_pipeline.identified(spark, unlabelled, "")
+    assert sorted(map(tuple, stay.collect())) == [rows[0], rows[1], rows[5]]
+
+
 def test_language_of_held_out_documents(spark, sf01):
     found = queries.document_languages(spark, sf01).where("held_out").join(queries.documents(spark, sf01), "doc_id")
     right = found.where("lang_pred = lang").count() / found.where("lang is not null").count()
