@@ -11,7 +11,8 @@ on that table by a linear grouping scheme:
 3. the documents of each group take the places of its rounded length;
 4. small lengths go where the least room is left that holds them.
 
-The plan says which ranks within a length go to which sequences. Spark numbers
+Where treating every length as small, which is plain best-fit by descending
+length, needs fewer sequences, that plan is taken instead. The plan says which ranks within a length go to which sequences. Spark numbers
 the pieces of each length and looks their places up.
 """
 
@@ -33,8 +34,8 @@ from duoscore.llm.tokens import encoder
 SIZE_GROUPS = 512
 #: Lengths up to this share of a sequence are small.
 SMALL_SHARE = 8
-#: Parts in which the pieces of one length are numbered.
-PARTS = 64
+#: Pieces of one length that are numbered together, on average.
+PART_ROWS = 1 << 17
 
 
 class Placement(NamedTuple):
@@ -76,10 +77,16 @@ def _take(members: list[list[int]], items: int) -> list[tuple[int, int]]:
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[Placement]:
-    """Places for ``counts`` pieces of each length in sequences of ``capacity``.
+    """Places for ``counts`` pieces of each length in sequences of ``capacity``, as few as the better way needs.
 
     The number of placements depends on ``capacity``, not on the number of pieces.
     """
+    ways = [_plan(counts, capacity, small) for small in (capacity // SMALL_SHARE, capacity - 1)]
+    return min(ways, key=lambda placed: max((p.sequence + -(-p.items // p.each) for p in placed), default=0))
+
+
+def _plan(counts: dict[int, int], capacity: int, small: int) -> list[Placement]:
+    """Places by the grouping scheme; lengths up to ``small`` go by best fit alone."""
     taken = dict.fromkeys(counts, 0)
     placed: list[Placement] = []
     sequences = 0
@@ -88,7 +95,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[Placement]:
         placed.append(Placement(length, taken[length], items, sequence, each, offset))
         taken[length] += items
 
-    large = sorted((n for n in counts if n > capacity // SMALL_SHARE), reverse=True)
+    large = sorted((n for n in counts if n > small), reverse=True)
     share = max(1, -(-sum(counts[n] for n in large if n < capacity) // SIZE_GROUPS))
     groups: dict[int, list[list[int]]] = {}  # rounded length: [length, count] of its members
     top = room = 0
@@ -132,7 +139,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[Placement]:
 
     open_runs.pop(0, None)
     rooms = sorted(open_runs)
-    for length in sorted((n for n in counts if n <= capacity // SMALL_SHARE), reverse=True):
+    for length in sorted((n for n in counts if n <= small), reverse=True):
         left = counts[length]
         while left:
             at = bisect.bisect_left(rooms, length)
@@ -189,20 +196,24 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
     )
 
 
-def ranked(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``rank``, numbering the rows of each length from 0.
+def ranked(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """``rows`` with ``rank``, numbering the rows of each length from 0; ``counts`` has how many there are.
 
-    Each length is numbered in parts that follow each other, so a length with a
-    large share of the rows is no single task.
+    Each length is numbered in parts of bounded size that follow each other, so a length
+    with a large share of the rows is no single task.
     """
-    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    several = {n: -(-count // PART_ROWS) for n, count in counts.items() if count > PART_ROWS}
+    parts = F.lit(1)
+    if several:
+        parts = F.coalesce(F.create_map(*[F.lit(x) for pair in several.items() for x in pair])[F.col("length")], parts)
+    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts))
     sizes = parted.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = sizes.select("length", "part", F.coalesce(before, F.lit(0)).alias("base"))
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
     return (
         parted.withColumn("within", within)
-        .join(F.broadcast(bases), on=["length", "part"])  # at most PARTS rows per length
+        .join(bases, on=["length", "part"])
         .withColumn("rank", F.col("base") + F.col("within"))
         .drop("part", "within", "base")
     )
@@ -223,7 +234,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024
     places = spark.createDataFrame([tuple(p) for p in plan(counts, capacity)], schema)
     item = F.col("rank") - F.col("first")
     return (
-        ranked(rows)
+        ranked(rows, counts)
         .withColumnRenamed("length", "size")
         # The plan's size depends on the capacity alone.
         .join(F.broadcast(places), (F.col("size") == F.col("length")) & item.between(0, F.col("items") - 1))

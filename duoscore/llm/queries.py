@@ -55,7 +55,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document when passages of 400 repeated bytes are removed."""
     cut = suffix_dedup.remove_repeats(documents(spark, folder), min_bytes=400)
-    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a cut can split a character
+    return cut.select("*", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")).drop("kept")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

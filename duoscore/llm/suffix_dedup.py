@@ -175,7 +175,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             differs = again & ~whole
             again, whole, differs = (x[:-1] | x[1:] for x in (again, whole, differs))
             edge = np.zeros(len(near), bool)
-            edge[0], edge[-1] = before is None, after is None or edge[-1]
+            edge[0] |= before is None
+            edge[-1] |= after is None
             marks = [pa.array(x) for x in (again, whole, differs, edge)]
             rows = pa.RecordBatch.from_arrays([*held.columns, *marks], names=[*held.schema.names, "again", "whole", "open", "edge"])
             yield rows.filter(pa.array(again | edge))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered per process.
-HELD_WORDS = 300_000
+#: Words remembered per process, some 100 bytes each. Beyond that the older half goes.
+HELD_WORDS = 3_000_000
 #: A character whose token ends each word when many are encoded at once.
 _MARK = "\x00"
 _SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
@@ -35,7 +36,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encodes words as they stand after a space; ``None`` for those that white space touches."""
         if len(self.held) > HELD_WORDS:
-            self.held.clear()
+            self.held = dict(islice(self.held.items(), HELD_WORDS // 2, None))
         plain, other = [], []
         for word in {w for w in words if w not in self.held}:
             if not word or word[0].isspace():

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from duoscore.llm import byte_bpe, exact_dedup, language_id, packing, queries, simhash, suffix_dedup, token_files
+from duoscore.llm import byte_bpe, exact_dedup, language_id, packing, queries, simhash, suffix_dedup, token_files, tokens
 from duoscore.sources.paths import fresh_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -147,6 +148,29 @@ def test_long_texts_lose_only_what_repeats(spark, size):
     assert {(r.doc_id, bytes(r.kept)) for r in got} == {(r[0], r[4]) for r in want}
 
 
+def test_edges_of_a_partition_are_marked_whatever_the_batches():
+    names = ["doc_id", "anchor", "first", "last", "near", "far"]
+    rows = [(1, 0, 0, 0, 5, 5), (2, 0, 0, 0, 6, 6), (3, 0, 0, 0, 7, 7), (4, 0, 0, 0, 7, 7), (5, 0, 0, 0, 9, 9)]
+    for sizes in ((5,), (1, 4), (4, 1), (1, 1, 1, 1, 1), (1,)):
+        at, batches = 0, []
+        for n in sizes:
+            columns = zip(*rows[at : at + n])
+            batches.append(pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names))
+            at += n
+        marked = {r["doc_id"]: r["edge"] for b in suffix_dedup._compared(iter(batches)) for r in b.to_pylist()}
+        assert marked == ({1: True} if at == 1 else {1: True, 3: False, 4: False, 5: True})
+
+
+def test_words_are_encoded_alike_after_some_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "HELD_WORDS", 20)
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    small, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    for _, text in TEXTS * 2:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert small.encode(text or "") == np.array(ids, "<u4").tobytes()
+
+
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     rows = [(1, "xé" + "éñ" * 9 + "1", 40), (2, "yé" + "éñ" * 9 + "2", 40), (3, None, None), (4, "ok", 2)]
     cut = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), 15)
