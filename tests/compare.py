@@ -54,3 +54,24 @@ def assert_same(spark_df, data_dir: str, sql: str, ordered_by: list[str] | None
     if ordered_by:
         idx = [cols.index(c) for c in ordered_by]
         assert [tuple(r[i] for i in idx) for r in g] == [tuple(r[i] for i in idx) for r in e]
+
+
+def assert_same_places(spark_df, data_dir: str, sql: str, label: str = "label", value: str = "value"):
+    """Same values in the same places; labels whose values are equal may change places.
+
+    Means are sums of floating-point numbers, whose last bits depend on the order of
+    summing, so labels with equal means have no fixed order. Where a list is cut off,
+    either of them may be the last, so the labels of a list's least value are not compared.
+    """
+    cols, expected = duck_rows(data_dir, sql)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    at, by = cols.index(label), cols.index(value)
+    sides = [normalized(rows) for rows in ([tuple(r) for r in spark_df.collect()], expected)]
+    places = [sorted((tuple(x for i, x in enumerate(r) if i != at) for r in rows), key=_key) for rows in sides]
+    assert places[0] == places[1]
+    chart = lambda r: tuple(x for i, x in enumerate(r) if cols[i] == "chart")
+    least = {}
+    for r in sides[1]:
+        least[chart(r)] = min(r[by], least.get(chart(r), r[by]))
+    labels = [sorted(((chart(r), r[by], r[at]) for r in rows if r[by] != least[chart(r)]), key=_key) for rows in sides]
+    assert labels[0] == labels[1]

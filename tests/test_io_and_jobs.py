@@ -141,10 +141,14 @@ def test_study_job_results_equal_the_standalone_queries(spark, sf001):
         "6_polarizing_games": study.polarizing_games(data),
         "7_publisher_discrepancy": study.publisher_discrepancy(data),
     }
+    metrics = dict(zip(standalone, (0, 1, 2, 1, 2, 0, 4, 5, 3)))  # the place of the column that orders each result
     for name, df in standalone.items():
-        written = rows_in_part_order(spark, f"{root}/{name}", RESULT_SCHEMAS[name], "parquet")
-        # Written in the stated order, row for row, across parts in part-name order.
-        assert normalized(written) == normalized([tuple(r) for r in df.collect()]), name
+        written = normalized(rows_in_part_order(spark, f"{root}/{name}", RESULT_SCHEMAS[name], "parquet"))
+        alone = normalized([tuple(r) for r in df.collect()])
+        assert sorted(written, key=str) == sorted(alone, key=str), name
+        # Written in the stated order across parts in part-name order. Rows whose metrics differ only in the last
+        # bits of a sum have no fixed order.
+        assert [r[metrics[name]] for r in written] == [r[metrics[name]] for r in alone], name
 
 
 def rows_in_part_order(spark, path, schema, fmt):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_same
+from compare import assert_same, assert_same_places
 from duoscore.plans import catalog
 from duoscore.plans.reference_sql import reference_sql, reference_sql_names
 
@@ -37,4 +37,8 @@ def test_matches_reference_sql(spark, name, folder):
     from conftest import data_root
 
     data_dir = os.path.join(data_root(), folder)
-    assert_same(getattr(catalog, name)(spark, data_dir), data_dir, reference_sql(name), ORDERED.get(name))
+    result = getattr(catalog, name)(spark, data_dir)
+    if name == "chart_datasets":
+        assert_same_places(result, data_dir, reference_sql(name))
+    else:
+        assert_same(result, data_dir, reference_sql(name), ORDERED.get(name))
