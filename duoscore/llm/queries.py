@@ -15,6 +15,7 @@ from duoscore.llm import (
     packing,
     simhash,
     suffix_dedup,
+    token_alignment,
     token_files,
     warc_zip,
 )
@@ -86,3 +87,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and which one stays."""
     return exact_dedup.duplicate_groups(documents(spark, folder))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.alignment_statistics(documents(spark, folder), *paths)
