@@ -13,6 +13,7 @@ from duoscore.llm import (
     exact_dedup,
     language_id,
     packing,
+    shared_passages,
     simhash,
     suffix_dedup,
     token_alignment,
@@ -93,3 +94,9 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return token_alignment.alignment_statistics(documents(spark, folder), *paths)
+
+
+def first_copies_of_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 13 words that an earlier document has."""
+    cut = shared_passages.remove_shared_passages(documents(spark, folder), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), F.col("kept").alias("text"))
