@@ -13,8 +13,12 @@ from duoscore.plans import (
     breakdowns,
     estimates,
     franchises,
+    history,
     jobs,
+    keywords,
+    movements,
     networks,
+    ports,
     prediction,
     profiles_extra,
     quality,
@@ -94,6 +98,8 @@ developer_score_consistency = _over_listings(profiles_extra.developer_score_cons
 release_month_seasonality = _over_listings(profiles_extra.release_month_seasonality)
 publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
 rating_gap_by_year = _over_listings(profiles_extra.rating_gap_by_year)
+port_reception = _over_listings(ports.port_reception)
+genre_keywords = _over_listings(keywords.genre_keywords)
 
 
 def franchise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +242,22 @@ def user_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events that changed a link's critic or user score."""
     return feed_plans.score_change_events(feed(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the version history of every re-scraped listing as a table and returns it."""
+    dst = fresh_dir(spark, "listing-history")
+    history.write_listing_history(feed(spark, data_dir), dst)
+    return spark.read.parquet(dst)
+
+
+def catalogue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links known, score means and review totals of the re-scraped catalogue at each month's end."""
+    return history.catalogue_by_month(feed(spark, data_dir))
+
+
+def ranking_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes how the study's rankings move when the feed is merged, and returns it."""
+    dst = fresh_dir(spark, "ranking-changes")
+    movements.write_ranking_changes(spark, table_path(data_dir, LISTINGS_TABLE), table_path(data_dir, FEED_TABLE), dst)
+    return spark.read.parquet(dst)
