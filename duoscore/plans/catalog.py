@@ -22,6 +22,7 @@ from duoscore.plans import (
     prediction,
     profiles_extra,
     quality,
+    recommendations,
     reports,
     study,
     workflows,
@@ -100,6 +101,7 @@ publisher_portfolio = _over_listings(profiles_extra.publisher_portfolio)
 rating_gap_by_year = _over_listings(profiles_extra.rating_gap_by_year)
 port_reception = _over_listings(ports.port_reception)
 genre_keywords = _over_listings(keywords.genre_keywords)
+similar_titles = _over_listings(recommendations.similar_titles)
 
 
 def franchise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
