@@ -50,3 +50,42 @@ def review_totals() -> list[Column]:
         F.sum("user_reviews_count").alias("user_reviews"),
         F.sum("critic_reviews_count").alias("critic_reviews"),
     ]
+
+
+#: Names of the parts below.
+PROFILE_PARTS = [
+    "listings", "critics", "critic_sum", "users", "user_sum", "nan_users", "user_counts", "user_reviews", "critic_counts", "critic_reviews",
+]
+
+
+def profile_parts() -> dict[str, Column]:
+    """What a listing adds to the means and totals of a group, as numbers that can be added and taken out again.
+
+    User scores are decimals here, so that sums come back exactly to where they were; NaN is counted apart.
+    """
+    score = F.col("user_score")
+    parts = [
+        F.lit(1),
+        F.col("metascore").isNotNull().cast("int"),
+        F.col("metascore"),
+        (score.isNotNull() & ~F.isnan(score)).cast("int"),
+        F.when(~F.isnan(score), score).cast("decimal(30,17)"),
+        F.isnan(score).cast("int"),
+        F.col("user_reviews_count").isNotNull().cast("int"),
+        F.col("user_reviews_count").cast("bigint"),
+        F.col("critic_reviews_count").isNotNull().cast("int"),
+        F.col("critic_reviews_count").cast("bigint"),
+    ]
+    return {name: F.coalesce(value, F.lit(0)).alias(name) for name, value in zip(PROFILE_PARTS, parts)}
+
+
+def profile_from_parts() -> list[Column]:
+    """Both score means and both review totals from summed :func:`profile_parts`; NULL without values."""
+    known = lambda count, value: F.when(F.col(count) > 0, value)
+    user_mean = known("users", F.col("user_sum").cast("double") / F.col("users"))
+    return [
+        known("critics", F.col("critic_sum") / F.col("critics")).alias("avg_metascore"),
+        F.when(F.col("nan_users") > 0, F.lit(float("nan"))).otherwise(user_mean).alias("avg_user_score"),
+        known("user_counts", F.col("user_reviews")).cast("bigint").alias("user_reviews"),
+        known("critic_counts", F.col("critic_reviews")).cast("bigint").alias("critic_reviews"),
+    ]

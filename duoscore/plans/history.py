@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duoscore.operators.merge import EVENT_ORDER
+from duoscore.operators.profiles import profile_from_parts, profile_parts
 from duoscore.operators.sequence import with_previous, with_running_total
 from duoscore.schema import LISTING_COLUMNS
 from duoscore.sources.paths import require_absent
@@ -84,48 +85,20 @@ def catalogue_by_month(feed: DataFrame) -> DataFrame:
     adds its values to the month's change and takes out those of the link's state before,
     so totals are running sums over months, and no link is copied to months without events.
     """
-    score = F.col("user_score")
-    numbers = {
-        "links": F.lit(1),
-        "critics": F.col("metascore").isNotNull().cast("int"),
-        "critic_sum": F.col("metascore"),
-        "users": (score.isNotNull() & ~F.isnan(score)).cast("int"),
-        "user_sum": F.when(~F.isnan(score), score).cast("decimal(30,17)"),  # exact, so that sums come back to where they were
-        "nan": F.coalesce(F.isnan(score), F.lit(False)).cast("int"),
-        "user_counts": F.col("user_reviews_count").isNotNull().cast("int"),
-        "user_reviews": F.col("user_reviews_count"),
-        "critic_counts": F.col("critic_reviews_count").isNotNull().cast("int"),
-        "critic_reviews": F.col("critic_reviews_count"),
-    }
-    state = F.struct(*[F.coalesce(value, F.lit(0)).alias(name) for name, value in numbers.items()])
+    parts = profile_parts()
+    state = F.struct(*parts.values())
     monthly = feed.groupBy("link", utc_month("scraped_at").alias("month")).agg(
         F.max(F.struct(*EVENT_ORDER, state.alias("state"))).getField("state").alias("state")
     )
     # A link has one row per month at most.
     before = F.lag("state").over(Window.partitionBy("link").orderBy("month"))
     changes = monthly.withColumn("before", before).groupBy("month").agg(
-        *[F.sum(F.col(f"state.{n}") - F.coalesce(F.col(f"before.{n}"), F.lit(0))).alias(n) for n in numbers]
+        *[F.sum(F.col(f"state.{n}") - F.coalesce(F.col(f"before.{n}"), F.lit(0))).alias(n) for n in parts]
     )
     months = changes.agg(F.min("month").alias("low"), F.max("month").alias("high")).where("low is not null").select(
         F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month")
     )
-    return running_state(months.join(changes, on="month", how="left"), list(numbers))
-
-
-def running_state(changes: DataFrame, numbers: list[str]) -> DataFrame:
-    """Means and totals from the changes up to each month; the global window has one row per month."""
+    # The global window has one row per month.
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    totals = changes.select("month", *[F.sum(n).over(upto).alias(n) for n in numbers])
-    known = lambda count, value: F.when(F.col(count) > 0, value)
-    user_mean = F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(
-        known("users", F.col("user_sum").cast("double") / F.col("users"))
-    )
-    return totals.select(
-        "month",
-        F.col("links").cast("bigint").alias("num_links"),
-        known("critics", F.col("critic_sum") / F.col("critics")).alias("avg_metascore"),
-        user_mean.alias("avg_user_score"),
-        known("user_counts", F.col("user_reviews")).cast("bigint").alias("user_reviews"),
-        known("critic_counts", F.col("critic_reviews")).cast("bigint").alias("critic_reviews"),
-    ).orderBy("month")
-
+    totals = months.join(changes, on="month", how="left").select("month", *[F.sum(n).over(upto).alias(n) for n in parts])
+    return totals.select("month", F.col("listings").cast("bigint").alias("num_links"), *profile_from_parts()).orderBy("month")

@@ -8,6 +8,7 @@ already seen): a link's current snapshot is always its event with the greatest
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from duoscore.functions.measures import utc_hour_start
 from duoscore.operators.dedup import last_per_key
 from duoscore.operators.merge import latest_snapshots
+from duoscore.operators.profiles import PROFILE_PARTS, profile_from_parts, profile_parts, with_release_year
 from duoscore.schema import FEED_SCHEMA, LISTING_COLUMNS
 from duoscore.streaming.sinks import (
+    batch_folder,
     compact,
     idempotent_batch_writer,
     last_batch_id,
@@ -56,7 +59,7 @@ def _state_partitions(spark: SparkSession, n: int | None):
 def _start(
     df: DataFrame,
     mode: str,
-    table: str,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None,
     state_partitions: int | None,
@@ -64,7 +67,7 @@ def _start(
     writer = (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(idempotent_batch_writer(table))
+        .foreachBatch(write)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     with _state_partitions(df.sparkSession, state_partitions):
@@ -89,7 +92,7 @@ def start_latest_snapshots(
     ``state_partitions`` sets the number of state store partitions at the first
     start (by default the session's shuffle partitions); a restart keeps it.
     """
-    return _start(latest_snapshots(events), "update", table, checkpoint, trigger, state_partitions)
+    return _start(latest_snapshots(events), "update", idempotent_batch_writer(table), checkpoint, trigger, state_partitions)
 
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -121,27 +124,67 @@ def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
 #: What the yearly results need of a snapshot.
 YEARLY_COLUMNS = ["release_date", "metascore", "user_score", "user_reviews_count", "critic_reviews_count"]
 YEARLY_SCHEMA = T.StructType([FEED_SCHEMA[c] for c in ["link", "scrape_id", "scraped_at", *YEARLY_COLUMNS]])
+#: Sums per release year of what snapshots add and take out.
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        *[T.StructField(name, T.DecimalType(38, 17) if name == "user_sum" else T.LongType()) for name in PROFILE_PARTS],
+    ]
+)
 
 
-def start_yearly_snapshots(
+def yearly_tables(table: str) -> tuple[str, str]:
+    """The snapshots and the changes per year under ``table``."""
+    root = table.rstrip("/")
+    return f"{root}/snapshots", f"{root}/changes"
+
+
+def yearly_changes(replaced: DataFrame, current: DataFrame) -> DataFrame:
+    """Per release year, the parts of the ``current`` snapshots less those of the ``replaced`` ones."""
+    sides = [
+        with_release_year(df).select("year", *[(part * sign).alias(name) for name, part in profile_parts().items()])
+        for df, sign in ((replaced, -1), (current, 1))
+    ]
+    sums = sides[0].unionByName(sides[1]).groupBy("year").agg(*[F.sum(name).alias(name) for name in PROFILE_PARTS])
+    return sums.select(*[F.col(f.name).cast(f.dataType) for f in CHANGES_SCHEMA])
+
+
+def start_yearly_results(
     events: DataFrame,
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the newest snapshot of every link, with only the columns of the yearly results.
+    """Keep yearly score means and review totals over the newest snapshot of every link.
 
-    A newer snapshot takes the place of the old one, so a link whose release year or
-    scores change counts once, with its current values, and no sum is ever corrected.
+    Each micro-batch yields the links it touched. Their snapshots from earlier batches are
+    taken out of the yearly sums and the new ones put in, so a link whose release year or
+    scores change counts once, with its current values. A batch writes its snapshots, then its
+    changes, a row per year; a replayed batch finds the same earlier snapshots.
     """
-    narrow = latest_snapshots(events, YEARLY_COLUMNS)
-    return _start(narrow, "update", table, checkpoint, trigger, state_partitions)
+    snapshots, changes = yearly_tables(table)
+    write_changes, write_snapshots = idempotent_batch_writer(changes), idempotent_batch_writer(snapshots)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_snapshots(batch, batch_id)
+        spark = batch.sparkSession
+        current = spark.read.schema(YEARLY_SCHEMA).parquet(batch_folder(snapshots, batch_id))
+        earlier = read_stream_table(spark, snapshots, YEARLY_SCHEMA).where(F.col("batch_id") < batch_id)
+        touched = earlier.join(current.select("link"), on="link", how="left_semi")
+        write_changes(yearly_changes(latest_snapshots(touched, YEARLY_COLUMNS), current), batch_id)
+
+    return _start(latest_snapshots(events, YEARLY_COLUMNS), "update", write, checkpoint, trigger, state_partitions)
+
+
+def read_yearly_results(spark: SparkSession, table: str) -> DataFrame:
+    """(year, avg_metascore, avg_user_score, user_reviews, critic_reviews) as of the last batch, from the yearly changes alone."""
+    changes = read_stream_table(spark, yearly_tables(table)[1], CHANGES_SCHEMA)
+    return summed_changes(changes).where(F.col("listings") > 0).select("year", *profile_from_parts())
 
 
-def read_yearly_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    """The current snapshots, as input for ``study.scores_over_time`` and ``study.reviews_per_year``."""
-    return latest_snapshots(read_stream_table(spark, table, YEARLY_SCHEMA), YEARLY_COLUMNS)
+def summed_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("year").agg(*[F.sum(name).alias(name) for name in PROFILE_PARTS])
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -179,7 +222,7 @@ def start_hourly_counts(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly counts; each batch writes the hours it changed."""
-    return _start(hourly_counts(events), "update", table, checkpoint, trigger, state_partitions)
+    return _start(hourly_counts(events), "update", idempotent_batch_writer(table), checkpoint, trigger, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -192,8 +235,8 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- compaction
 
 
-def _compact(spark: SparkSession, table: str, schema: T.StructType, state_of) -> int | None:
-    upto = last_batch_id(spark, table, schema)
+def _compact(spark: SparkSession, table: str, schema: T.StructType, state_of, upto: int | None = None) -> int | None:
+    upto = last_batch_id(spark, table, schema) if upto is None else upto
     if upto is None or upto == latest_compaction(spark, table):
         return upto  # nothing written yet, or nothing new since the last compaction
     rows = read_stream_table(spark, table, schema).where(F.col("batch_id") <= upto)
@@ -212,9 +255,13 @@ def compact_latest_snapshots(spark: SparkSession, table: str) -> int | None:
     )
 
 
-def compact_yearly_snapshots(spark: SparkSession, table: str) -> int | None:
-    """Write the current narrow snapshot of every link as one compaction; returns the batch id it covers."""
-    return _compact(spark, table, YEARLY_SCHEMA, lambda rows: latest_snapshots(rows, YEARLY_COLUMNS))
+def compact_yearly_results(spark: SparkSession, table: str) -> int | None:
+    """Write the newest narrow snapshot of every link, and the yearly sums, as one compaction each; returns the batch id covered."""
+    snapshots, changes = yearly_tables(table)
+    sums = lambda rows: summed_changes(rows).select(*[F.col(f.name).cast(f.dataType) for f in CHANGES_SCHEMA])
+    upto = _compact(spark, changes, CHANGES_SCHEMA, sums)
+    # Not beyond the last batch with changes: an interrupted one still needs the snapshots before it.
+    return _compact(spark, snapshots, YEARLY_SCHEMA, lambda rows: latest_snapshots(rows, YEARLY_COLUMNS), upto)
 
 
 def compact_hourly_counts(spark: SparkSession, table: str) -> int | None:

@@ -30,9 +30,10 @@ def compacted_folder(table: str, upto: int) -> str:
 def idempotent_batch_writer(table: str):
     """A ``foreachBatch`` function writing each micro-batch as Parquet under ``batches/batch_id=<n>``.
 
-    A batch whose folder was already committed (it holds ``_SUCCESS``) is skipped:
+    A batch whose folder was already committed (it holds ``_SUCCESS``) writes nothing:
     after a restart Spark replays the last uncommitted batch with the same id and
-    the same input, so its output is already there. A folder left without the
+    the same input, so its output is already there. The batch still runs, because
+    running it is what saves the state of a stateful query. A folder left without the
     marker by an interrupted write of this same batch is replaced.
     """
 
@@ -40,8 +41,9 @@ def idempotent_batch_writer(table: str):
         target = batch_folder(table, batch_id)
         spark = batch.sparkSession
         if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            batch.write.mode("overwrite").parquet(target)
 
     return write
 

@@ -11,13 +11,15 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duoscore.operators.merge import upsert_latest
 from duoscore.plans import feed as feed_plans
-from duoscore.plans.study import reviews_per_year, scores_over_time
+from duoscore.plans.study import reviews_per_year, reviews_per_year_from, scores_over_time, scores_over_time_from
 from duoscore.schema import LISTING_COLUMNS
 from duoscore.sources.paths import fresh_dir
 from duoscore.streaming import feed_streams as fs
+from duoscore.streaming.sinks import batch_folder, last_batch_id, read_stream_table
 from fixtures import feed_rows, listing_rows
 
 T0 = dt.datetime(2024, 5, 1, 10, 15)
@@ -96,7 +98,7 @@ def landed(spark):
     "start,read",
     [
         (fs.start_latest_snapshots, fs.read_latest_snapshots),
-        (fs.start_yearly_snapshots, fs.read_yearly_snapshots),
+        (fs.start_yearly_results, fs.read_yearly_results),
         (fs.start_hourly_counts, fs.read_hourly_counts),
     ],
 )
@@ -134,16 +136,34 @@ def test_yearly_stream_retracts_replaced_snapshots(spark):
     landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
     for rows in (FILE_1, FILE_2, FILE_3):
         _land(spark, landing, rows)
-    _run_to_end(fs.start_yearly_snapshots, spark, landing, table, ckpt)
-    current_rows = fs.read_yearly_snapshots(spark, table)
-    scores = {r.year: (r.avg_metascore, r.avg_user_score) for r in scores_over_time(current_rows).collect()}
+    _run_to_end(fs.start_yearly_results, spark, landing, table, ckpt)
+    current_rows = fs.read_yearly_results(spark, table)
+    scores = {r.year: (r.avg_metascore, r.avg_user_score) for r in scores_over_time_from(current_rows).collect()}
     assert set(scores) == {2020, 2021}  # /a left 2020 for 2021; the late 2019 event never applied
     assert scores[2020] == (90.0, 9.0)
     assert scores[2021][0] == 70.0 and math.isnan(scores[2021][1])
-    reviews = {r.year: (r.user_reviews, r.critic_reviews) for r in reviews_per_year(current_rows).collect()}
+    reviews = {r.year: (r.user_reviews, r.critic_reviews) for r in reviews_per_year_from(current_rows).collect()}
     assert reviews == {2020: (3, None), 2021: (30, None)}
 
 
+def test_a_replayed_batch_changes_nothing_whatever_was_written_of_it(spark):
+    """Made-up interruption: the last batch's snapshots are there, its yearly changes are not."""
+    landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
+    for rows in (FILE_1, FILE_2):
+        _land(spark, landing, rows)
+    _run_to_end(fs.start_yearly_results, spark, landing, table, ckpt)
+    want = sorted(map(repr, fs.read_yearly_results(spark, table).collect()))
+    snapshots, changes = fs.yearly_tables(table)
+    again = fresh_dir(spark, "t")
+    for source, target in zip((snapshots, changes), fs.yearly_tables(again)):
+        rows = read_stream_table(spark, source, fs.YEARLY_SCHEMA if source == snapshots else fs.CHANGES_SCHEMA)
+        last = last_batch_id(spark, changes, fs.CHANGES_SCHEMA)
+        for i in range(last + (source == snapshots)):
+            rows.where(F.col("batch_id") == i).drop("batch_id").write.parquet(batch_folder(target, i))
+    _run_to_end(fs.start_yearly_results, spark, landing, again, fresh_dir(spark, "c"))  # replays all batches
+    assert sorted(map(repr, fs.read_yearly_results(spark, again).collect())) == want
+
+
 def test_hourly_counts_put_late_events_in_their_own_hour(spark):
     landing, table, ckpt = fresh_dir(spark, "l"), fresh_dir(spark, "t"), fresh_dir(spark, "c")
     for rows in (FILE_1, FILE_2, FILE_3):
@@ -157,7 +177,7 @@ def test_reading_a_stream_table_before_any_batch_is_empty(spark):
     missing = fresh_dir(spark, "never-written")
     assert fs.read_latest_snapshots(spark, missing).count() == 0
     assert fs.read_hourly_counts(spark, missing).count() == 0
-    assert scores_over_time(fs.read_yearly_snapshots(spark, missing)).count() == 0
+    assert scores_over_time_from(fs.read_yearly_results(spark, missing)).count() == 0
 
 
 def test_previous_event_is_right_when_one_link_spans_partitions(spark):
@@ -202,7 +222,7 @@ def test_state_partitions_apply_to_the_query_only(spark):
     "start,read,compact_fn",
     [
         (fs.start_latest_snapshots, fs.read_latest_snapshots, fs.compact_latest_snapshots),
-        (fs.start_yearly_snapshots, fs.read_yearly_snapshots, fs.compact_yearly_snapshots),
+        (fs.start_yearly_results, fs.read_yearly_results, fs.compact_yearly_results),
         (fs.start_hourly_counts, fs.read_hourly_counts, fs.compact_hourly_counts),
     ],
 )
@@ -274,12 +294,12 @@ def test_streams_equal_batch_results_on_generated_feeds(spark, events, redeliver
     )
 
     year_table, year_ckpt = fresh_dir(spark, "t"), fresh_dir(spark, "c")
-    _run_to_end(fs.start_yearly_snapshots, spark, landing, year_table, year_ckpt)
-    current_rows = fs.read_yearly_snapshots(spark, year_table)
+    _run_to_end(fs.start_yearly_results, spark, landing, year_table, year_ckpt)
+    current_rows = fs.read_yearly_results(spark, year_table)
     listing_view = current.drop("scrape_id", "scraped_at")
-    assert normalized(map(tuple, scores_over_time(current_rows).collect())) == normalized(
+    assert normalized(map(tuple, scores_over_time_from(current_rows).collect())) == normalized(
         map(tuple, scores_over_time(listing_view).collect())
     )
-    assert normalized(map(tuple, reviews_per_year(current_rows).collect())) == normalized(
+    assert normalized(map(tuple, reviews_per_year_from(current_rows).collect())) == normalized(
         map(tuple, reviews_per_year(listing_view).collect())
     )
