@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from duoscore.llm.storage import short_text_batches, stored
 
-STRETCHES = "doc_id long, anchor int, first int, last int, seed long, covered long"
+STRETCHES = "doc_id long, first int, last int, seed long, covered long"
 #: Bytes hashed at once; keeps the arrays in the processor's cache.
 BLOCK = 1 << 18
 #: Windows whose anchors are found at once.
@@ -102,7 +102,7 @@ class Sequences:
 
 def anchor_words(window: int) -> int:
     """Words in an anchor."""
-    return max(1, window * 2 // 5)
+    return max(1, window // 3)
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def _batches(columns: list[list[np.ndarray]], names: list[str], types: list[pa.D
 
 def stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of every text as ``STRETCHES``; ``texts`` has ``doc_id`` and the binary ``text`` without NULLs."""
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
     names = [f.split()[0] for f in STRETCHES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ def stretches(texts: DataFrame, window: int) -> DataFrame:
                 # The place of the anchor counts too: equal stretches have equal windows.
                 place = (anchor - first).astype(np.uint64)
                 covered = _mixed(Sequences(words, _OTHER).hashes(first, last + window) + place)
-                row = np.full(len(first), doc_id), anchor, first, last, seed.view(np.int64), covered.view(np.int64)
+                row = np.full(len(first), doc_id), first, last, seed.view(np.int64), covered.view(np.int64)
                 for column, x in zip(columns, row):
                     column.append(x)
             yield _batches(columns, names, types)
