@@ -182,16 +182,18 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     ``texts`` has ``doc_id`` and the binary column ``text`` without NULLs. Rows are runs of
     neighbouring windows by their first words.
     """
-    found = stored(stretches(texts, window), "stretches")
-    seeds = found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = stored(found.join(seeds.where("least < most").select("seed"), on="seed"), "shared-stretches")
-
-    classes = shared.groupBy("seed", "covered").agg(F.min("doc_id").alias("holder"))
-    several = classes.groupBy("seed").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("seed", "classes")
+    found = stored(stretches(texts, window), "stretches").withColumn("span", F.col("last") - F.col("first"))
+    # ``half`` and ``span`` follow from the other keys. With them Spark deals out both sides for the
+    # joins, so that an anchor or class with a large share of the rows can be split.
+    half = F.shiftright("seed", 32)
+    seeds = found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    shared = stored(
+        found.withColumn("half", half).join(seeds.select("seed", half.alias("half")), on=["seed", "half"]).drop("half"), "shared-stretches"
+    )
+    classes = shared.groupBy("seed", "covered").agg(F.min("doc_id").alias("holder"), F.max("span").alias("span"))
+    several = classes.groupBy("seed").agg(F.count(F.lit(1)).alias("classes"))
     known = stored(
-        shared.join(classes, on=["seed", "covered"]).join(several, on="seed", how="left").where(
-            (F.col("doc_id") > F.col("holder")) | F.col("classes").isNotNull()
-        ),
+        shared.join(classes.join(several, on="seed"), on=["seed", "covered", "span"]).where("doc_id > holder or classes > 1"),
         "known-stretches",
     )
     whole = known.where(F.col("doc_id") > F.col("holder")).select("doc_id", "first", "last")

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered per process, some 100 bytes each. Beyond that the older half goes.
-HELD_WORDS = 3_000_000
+HELD_WORDS = 1_000_000
 #: A character whose token ends each word when many are encoded at once.
 _MARK = "\x00"
 _SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
