@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duoscore.plans import (
     breakdowns,
+    clean,
+    combinations,
+    competition,
+    confidence,
     estimates,
     franchises,
     history,
@@ -24,12 +28,13 @@ from duoscore.plans import (
     quality,
     recommendations,
     reports,
+    spellings,
     study,
     workflows,
 )
 from duoscore.plans import feed as feed_plans
 from duoscore.plans.workflows import quarantine_exports, refresh_listings
-from duoscore.schema import LISTING_SCHEMA, RESULT_SCHEMAS
+from duoscore.schema import LISTING_COLUMNS, LISTING_SCHEMA, RESULT_SCHEMAS
 from duoscore.sources.csv_records import typed_records
 from duoscore.sources.listings import (
     FEED_TABLE,
@@ -102,12 +107,32 @@ rating_gap_by_year = _over_listings(profiles_extra.rating_gap_by_year)
 port_reception = _over_listings(ports.port_reception)
 genre_keywords = _over_listings(keywords.genre_keywords)
 similar_titles = _over_listings(recommendations.similar_titles)
+genre_combinations = _over_listings(combinations.genre_combinations)
+launch_competition = _over_listings(competition.launch_competition)
+genre_ranking_confidence = _over_listings(confidence.genre_ranking_confidence)
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, SERIES_TABLE), LISTING_SCHEMA)
 
 
 def franchise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Franchises over the listing table and the series pages together."""
-    series = read_parquet(spark, table_path(data_dir, SERIES_TABLE), LISTING_SCHEMA)
-    return franchises.franchise_scores(listings(spark, data_dir).unionByName(series))
+    return franchises.franchise_scores(listings(spark, data_dir).unionByName(_series(spark, data_dir)))
+
+
+def title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of names for the same title over the listing table and the series pages together."""
+    return spellings.title_spellings(listings(spark, data_dir).unionByName(_series(spark, data_dir)))
+
+
+def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one clean catalogue from the current listings, the CSV exports and the series pages, and returns it."""
+    current = current_listings_upsert(spark, data_dir).select(*LISTING_COLUMNS)
+    sources = current.unionByName(csv_scan(spark, data_dir)).unionByName(_series(spark, data_dir))
+    dst = fresh_dir(spark, "clean-catalogue")
+    clean.write_clean_catalogue(sources, dst)
+    return spark.read.parquet(dst)
 
 
 # Chart data.

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("game_listings", "listing_csv_records", "listing_rescrapes")
+TABLES = ("game_listings", "listing_csv_records", "listing_rescrapes", "series_listings")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
