@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duoscore.functions.tokens import split_tokens
 from duoscore.operators.dedup import ascending_nulls_last_key
 from duoscore.schema import LISTING_COLUMNS
-from duoscore.sources.paths import require_absent, shared_scratch_root
+from duoscore.sources.paths import require_absent
 from duoscore.sources.results import write_result
 
 #: Columns that hold several values, and those that hold one and are spelled alike everywhere.
@@ -33,27 +33,37 @@ def one_per_link(listings: DataFrame) -> DataFrame:
     return best.select("link", *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(others, 1)])
 
 
+def tidy_values(column: str) -> Column:
+    """The tidied values of a text column in a row, in their order; NULL gives none."""
+    found = split_tokens(column) if column in LISTS else F.array_compact(F.array(column))
+    return F.coalesce(F.transform(found, tidy), F.array().cast("array<string>"))
+
+
 def tidy_texts(listings: DataFrame) -> DataFrame:
-    """(link, column, position, text) for every value of the text columns, tidied."""
-    lists = [F.transform(F.coalesce(split_tokens(c), F.array()), lambda t: tidy(t)) for c in LISTS]
-    values = zip([*LISTS, *SINGLE], [*lists, *[F.array(tidy(F.col(c))) for c in SINGLE]])
+    """(link, column, text) for the tidied values of the text columns, each once per row and column."""
     tagged = [
-        F.transform(found, lambda t, i: F.struct(F.lit(column).alias("column"), i.alias("position"), t.alias("text")))
-        for column, found in values
+        F.transform(F.array_distinct(tidy_values(c)), lambda t: F.struct(F.lit(c).alias("column"), t.alias("text")))
+        for c in [*LISTS, *SINGLE]
     ]
-    return listings.select("link", F.inline(F.concat(*tagged))).where(F.col("text").isNotNull())
+    return listings.select("link", F.inline(F.concat(*tagged)))
 
 
 def common_spellings(texts: DataFrame) -> DataFrame:
     """(column, text, spelling) for texts that another spelling replaces: the one on most rows, then the greatest."""
-    # A row can list a text twice. Counting it per row first keeps common texts spread over tasks.
-    used = texts.groupBy("link", "column", "text").agg(F.lit(1).alias("one")).groupBy("column", "text").agg(F.sum("one").alias("n"))
+    used = texts.groupBy("column", "text").agg(F.count(F.lit(1)).alias("n"))
     best = used.groupBy("column", F.lower("text").alias("folded")).agg(
         F.max(F.struct("n", "text"))["text"].alias("spelling"), F.collect_list("text").alias("texts")
     )
     return best.where(F.size("texts") > 1).select("column", F.explode("texts").alias("text"), "spelling").where("text != spelling")
 
 
+def replacements(texts: DataFrame) -> DataFrame:
+    """(link, replaced): for links with texts that another spelling replaces, a map from (column, text) to that spelling."""
+    entry = F.struct(F.struct("column", "text"), "spelling")
+    found = texts.join(common_spellings(texts), on=["column", "text"])
+    return found.groupBy("link").agg(F.map_from_entries(F.collect_list(entry)).alias("replaced"))
+
+
 def clean_catalogue(listings: DataFrame) -> DataFrame:
     """One row per link, one spelling per title, studio, publisher, genre, rating and platform, no placeholders.
 
@@ -61,26 +71,20 @@ def clean_catalogue(listings: DataFrame) -> DataFrame:
     first order; NULL gives an empty list. Empty texts, unknown dates and NaN scores become
     NULL. ``summary`` and the counts stay as they are.
     """
-    shared_scratch_root(listings.sparkSession)
-    kept = one_per_link(listings).checkpoint()
-    texts = tidy_texts(kept)
-    spelled = texts.join(common_spellings(texts), on=["column", "text"], how="left").select(
-        "link", "column", "position", F.coalesce("spelling", "text").alias("text")
-    )
-    known = spelled.where((F.col("text") != "") & ~((F.col("column") == "developer") & (F.col("text") == NO_DEVELOPER)))
-    in_order = lambda c: F.array_distinct(
-        F.sort_array(F.collect_list(F.when(F.col("column") == c, F.struct("position", "text"))))["text"]
-    ).alias(f"clean_{c}")
-    only = lambda c: F.max(F.when(F.col("column") == c, F.col("text"))).alias(f"clean_{c}")
-    cleaned = known.groupBy("link").agg(*[in_order(c) for c in LISTS], *[only(c) for c in SINGLE])
+    # Whole rows move once: every use of ``kept`` reads the same shuffle by link, and only replaced texts come back to it.
+    kept = one_per_link(listings)
+    spelled = lambda c, text: F.coalesce(F.try_element_at("replaced", F.struct(F.lit(c).alias("column"), text.alias("text"))), text)
+    nothing = lambda c: ["", NO_DEVELOPER] if c == "developer" else [""]
+    known = lambda c: F.array_distinct(F.filter(F.transform(tidy_values(c), lambda t: spelled(c, t)), lambda t: ~t.isin(nothing(c))))
     score, tenth = F.col("user_score"), F.round("user_score", 1)
     fixed = {
-        **{c: F.coalesce(f"clean_{c}", F.array().cast("array<string>")) for c in LISTS},
-        **{c: F.col(f"clean_{c}") for c in SINGLE},
+        **{c: known(c) for c in LISTS},
+        **{c: F.get(known(c), F.lit(0)) for c in SINGLE},
         "release_date": F.nullif("release_date", F.lit(NO_DATE).cast("date")),
         "user_score": F.when(F.abs(score - tenth) <= SCORE_NOISE, tenth).when(~F.isnan(score), score),
     }
-    return kept.join(cleaned, on="link", how="left").select(*[fixed.get(c, F.col(c)).alias(c) for c in LISTING_COLUMNS])
+    cleaned = kept.join(replacements(tidy_texts(kept)), on="link", how="left")
+    return cleaned.select(*[fixed.get(c, F.col(c)).alias(c) for c in LISTING_COLUMNS])
 
 
 def write_clean_catalogue(listings: DataFrame, dst: str) -> int:

@@ -76,6 +76,14 @@ def test_flaws(spark):
     assert got["a"].release_date is None and got["b"].release_date == dt.date(2020, 1, 1)
 
 
+def test_whole_rows_move_once(spark, sf01):
+    """Blurbs are shuffled when rows are chosen per link, and not again to bring the spellings back."""
+    cleaned = clean.clean_catalogue(listings(spark, sf01))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2 and "ExistingRDD" not in plan
+
+
 def test_existing_destination_stays(spark, tmp_path):
     dst = tmp_path / "clean"
     dst.mkdir()
