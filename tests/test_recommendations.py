@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -62,3 +62,12 @@ def test_titles_alike(spark):
     }
     assert all(0 < r.similarity < 1 for r in got)
     assert recommendations.similar_titles(listing_rows(spark, names, [])).count() == 0
+
+
+def test_only_crowded_features_are_paired(spark, monkeypatch):
+    """Features are paired only when one list can't hold all their items."""
+    items = spark.createDataFrame([(x, [1, 2, 3], [3.0, 2.0, 1.0]) for x in "abc"] + [("d", [3], [1.0])], "item string, features array<long>, weights array<float>")
+    keys = lambda: sorted(Counter(r.key for r in nearest.keys_of(items).collect()).values())
+    assert keys() == [3, 3, 4]
+    monkeypatch.setattr(nearest, "LISTED", 2)
+    assert keys() == [3, 3, 3, 3, 3, 4]
