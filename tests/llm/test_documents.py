@@ -177,6 +177,11 @@ def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     assert sorted(map(tuple, cut.collect())) == [(1, "x1", 2), (2, "y2", 2), (3, None, None), (4, "ok", 2)]
 
 
+def test_passages_are_cut_by_one_python_process_per_core(docs):
+    plan = suffix_dedup.without_repeats(docs, 40)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_language_of_odd_texts(spark, docs, empty):
     rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "de"), (4, "the", None), (5, "12 !", "en")]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
