@@ -171,6 +171,26 @@ def test_words_are_encoded_alike_after_some_are_forgotten(monkeypatch):
         assert small.encode(text or "") == np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_with_other_signs_need_no_tokenizer(name):
+    words = tokens.WordEncoder(f"{TOKENIZERS}/{name}")
+    text = "One three, two. four"
+    want = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    words.encode("One two, three four.")
+    words.tokenizer = None
+    assert words.encode(text) == want
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_whole_ones(name, monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_CHARS", 3000)
+    words, rnd = tokens.WordEncoder(f"{TOKENIZERS}/{name}"), random.Random(3)
+    parts = [*"aé1²語😀=,(_<\n\n\t\0\x1c\xa0\x85\u0301\u0338ßΣİя'", " ", " ", " ", "The", "'s", "'ll", "...", "\r\n", "<|endoftext|>"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 14))) for _ in range(6000)]
+    for text, ids in zip(texts, words.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     rows = [(1, "xé" + "éñ" * 9 + "1", 40), (2, "yé" + "éñ" * 9 + "2", 40), (3, None, None), (4, "ok", 2)]
     cut = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), 15)
