@@ -242,6 +242,26 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.write_token_files(empty, folder, path, end_id=1).count() == 0
 
 
+def test_token_files_hold_about_as_much_where_long_texts_are_neighbours(spark):
+    number, first = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    held = {k: spark.conf.get(k) for k in [number, *sizes]}
+    words = F.expr("transform(sequence(1, if(id between 400 and 499, 800, 40)), i -> substr(sha2(concat(id, '-', i), 256), 1, 8))")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    for k, v in ({number: "8"} | sizes).items():
+        spark.conf.set(k, v)
+    try:
+        parts = token_files.write_token_files(docs, fresh_dir(spark, "tokens"), f"{TOKENIZERS}/word_bpe_49k.json", end_id=1)
+        rows = parts.orderBy("first_doc").collect()
+        assert spark.conf.get(first, None) is None
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    n_ids = [row["n_ids"] for row in rows]
+    assert sum(row["n_docs"] for row in rows) == 1000
+    assert max(n_ids) < sum(n_ids) / 5, n_ids
+
+
 def test_packed_pieces(docs, empty):
     path, capacity = f"{TOKENIZERS}/byte_bpe_50k.json", 64
     tokenizer = Tokenizer.from_file(path)
