op2_cover_tree_near_dedup: compare small groups of vectors at once

Symptom: Finding near-duplicate vectors spends most of its time in Python.
Evidence: For one slice of 2,048 vectors, some 300 of them close to each other, the walk over two trees took about 41,000 steps, each comparing one or a few vectors. Comparing two slices took 1.97 CPU seconds in one process.
Fix: Two nodes with few vectors are compared in one matrix product instead of being walked down to their leaves. Building a tree compares cosines and takes no square root per vector.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 324 -> 254 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7939 -> 4488 s, shuffle 7.89 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 85 -> 43 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 871 -> 318 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 65 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,7 +4,8 @@ Unit vectors have a cosine of at least ``c`` when their distance is at most
 sqrt(2 - 2c). A cover tree holds nested nodes whose radii halve from level to
 level. Two trees are walked together: a pair of nodes is dropped as soon as the
 distance of the centres exceeds both covering radii and the threshold, and only
-what is left is compared vector by vector, so no pair is lost.
+what is left is compared vector by vector, so no pair is lost. Pairs of small nodes
+are compared at once instead of being walked down to their leaves.
 
 Spark splits each label into slices of bounded size and compares every two slices
 of a label in a task of its own. A task returns the number of links per vector and
@@ -27,6 +28,8 @@ from duoscore.operators.graph import connected_components
 
 #: Distinct vectors in a slice, on average.
 SLICE = 2048
+#: Two nodes are walked further only if they have more pairs of vectors than this.
+SMALL_PAIRS = 1 << 16
 #: Allowance for rounding when pruning; the cosine itself decides.
 _SLACK = 1e-6
 
@@ -45,13 +48,15 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray, radius: float, reach: f
     children = []
     if len(members) > 1 and reach > smallest:
         inside, left = vectors[members], np.ones(len(members), bool)
+        least = 1 - reach**2 / 8  # the cosine at half of the reach
         for centre in range(len(members)):
             if left[centre]:
-                distance = np.sqrt(np.maximum(2 - 2 * (inside @ inside[centre]), 0))
-                near = left & (distance <= reach / 2)
+                cosines = inside @ inside[centre]
+                near = left & (cosines >= least)
                 near[centre] = True
                 left &= ~near
-                children.append(cover_tree(vectors, members[near], float(distance[near].max()), reach / 2, smallest))
+                widest = float(np.sqrt(max(2 - 2 * cosines[near].min(), 0)))
+                children.append(cover_tree(vectors, members[near], widest, reach / 2, smallest))
     return Node(int(members[0]), radius, members, children)
 
 
@@ -73,7 +78,14 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[n
         product = a[[n.centre for n in ones]] @ b[[n.centre for n in others]].T
         distance = np.sqrt(np.maximum(2 - 2 * product, 0))
         bound = np.add.outer([n.radius for n in ones], [n.radius for n in others]) + limit + _SLACK
-        pairs += [(ones[i], others[j]) for i, j in zip(*(x.tolist() for x in np.nonzero(distance <= bound)))]
+        near = distance <= bound
+        small = near & (np.multiply.outer([len(n.members) for n in ones], [len(n.members) for n in others]) <= SMALL_PAIRS)
+        for k in np.flatnonzero(small.any(axis=1)).tolist():
+            left, right = ones[k].members, np.concatenate([others[m].members for m in np.flatnonzero(small[k]).tolist()])
+            i, j = np.nonzero(a[left] @ b[right].T >= cosine)
+            if len(i):
+                yield left[i], right[j]
+        pairs += [(ones[i], others[j]) for i, j in zip(*(x.tolist() for x in np.nonzero(near & ~small)))]
 
 
 def connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:

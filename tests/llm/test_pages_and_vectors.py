@@ -91,3 +91,17 @@ def test_near_duplicate_vectors(spark, monkeypatch):
         want.add((i, len(near.get(i, ())), min(seen), i == min(seen)))
     assert {tuple(r) for r in embedding_pairs.near_duplicate_vectors(table).collect()} == want
     assert embedding_pairs.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_dense_vectors_are_compared_together():
+    """Every close pair is found, in few steps where many vectors are close to each other."""
+    rng = np.random.default_rng(5)
+    dense, spread = 1 + rng.normal(scale=0.15, size=(300, 16)), rng.normal(size=(500, 16))
+    one, other = np.concatenate([dense, spread]), np.concatenate([spread[:200] * 2 + 0.1, dense[:250] + 0.01])
+    one, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (one, other))
+    for a, b in ((one, one), (one, other), (other, one)):
+        steps = list(embedding_pairs.close_pairs(a, b, 0.93))
+        found = [pair for i, j in steps for pair in zip(i.tolist(), j.tolist())]
+        want = {tuple(pair) for pair in np.argwhere(a @ b.T >= 0.93).tolist()}
+        assert len(found) == len(want) and set(found) == want
+        assert len(steps) <= len(a) + len(b)
